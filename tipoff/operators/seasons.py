@@ -212,3 +212,19 @@ def dataset_summary(games: DataFrame, clean: DataFrame) -> DataFrame:
 
 def is_flag(c: Column) -> Column:
     return F.when(c, 1).otherwise(0)
+
+
+def pair_records(games: DataFrame) -> DataFrame:
+    """Meetings of every unordered pair of codes: games, wins each way, last meeting."""
+    home, away = F.col("h.team"), F.col("a.team")
+    winner = F.when(F.col("h.wl") == "W", home).otherwise(away)
+    g = games.select(
+        "league_id", "game_date", F.least(home, away).alias("team_a"), F.greatest(home, away).alias("team_b"),
+        winner.alias("_w"),
+    )
+    return g.groupBy("league_id", "team_a", "team_b").agg(
+        F.count("*").alias("games"),
+        F.count_if(F.col("_w") == F.col("team_a")).alias("a_wins"),
+        F.count_if(F.col("_w") == F.col("team_b")).alias("b_wins"),
+        F.max("game_date").alias("last_meeting"),
+    )

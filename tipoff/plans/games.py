@@ -117,3 +117,8 @@ def rest_edge_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return per_game.join(hw, "game_id").groupBy("rest_edge").agg(
         F.count("*").alias("games"), F.avg("_hw").alias("home_win_rate")
     )
+
+
+def pair_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of teams' meetings per league: games, wins each way, last meeting."""
+    return S.pair_records(Store(spark, root).games)
