@@ -57,12 +57,17 @@ def _side(prefix: str) -> list[Column]:
     return [F.col(f"{prefix}.{c}").alias(c) for c in SIDE_COLUMNS]
 
 
-def paired_games(clean: DataFrame) -> DataFrame:
+RESULT_COLUMNS = ["team_id", "team", "wl", "pts"]
+
+
+def paired_games(clean: DataFrame, side_columns: list[str] = SIDE_COLUMNS) -> DataFrame:
     """One row per paired game: keys from the home row, `h` and `a` side structs.
 
-    Columns: game_id, league_id, season, season_type, game_date, h, a.
+    Columns: game_id, league_id, season, season_type, game_date, h, a. The
+    structs carry `side_columns` only: Parquet reads no other column, since
+    fields inside an aggregated struct cannot be pruned later.
     """
-    side = F.struct(*SIDE_COLUMNS)
+    side = F.struct(*side_columns)
     home = is_home_matchup("matchup")
     away = is_away_matchup("matchup")
     grouped = clean.groupBy("game_id").agg(

@@ -13,7 +13,7 @@ from .store import Store
 
 def pair_games(spark: SparkSession, root: str) -> DataFrame:
     """Each paired game as one row: both teams, scores and the home result."""
-    return G.pair_games(Store(spark, root).games)
+    return G.pair_games(Store(spark, root).results)
 
 
 def team_games(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,7 @@ def longest_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_court_by_season(spark: SparkSession, root: str) -> DataFrame:
-    return S.home_court_by_season(Store(spark, root).games)
+    return S.home_court_by_season(Store(spark, root).results)
 
 
 def league_average(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def league_average(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     st = Store(spark, root)
-    return S.dataset_summary(st.games, st.clean)
+    return S.dataset_summary(st.results, st.clean)
 
 
 def trailing_mean_points(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +84,7 @@ def trailing_mean_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_advantage(spark: SparkSession, root: str) -> DataFrame:
-    return W.home_advantage(Store(spark, root).games).select("game_id", "league_id", "hca")
+    return W.home_advantage(Store(spark, root).results).select("game_id", "league_id", "hca")
 
 
 def shock_index(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +92,7 @@ def shock_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    return W.head_to_head(Store(spark, root).games).select("game_id", "h2h_home_win_rate", "meetings")
+    return W.head_to_head(Store(spark, root).results).select("game_id", "h2h_home_win_rate", "meetings")
 
 
 def schedule_fatigue(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +113,7 @@ def rest_edge_outcomes(spark: SparkSession, root: str) -> DataFrame:
     per_game = rest.groupBy("game_id").agg(
         (F.sum(F.when(F.col("is_home") == 1, F.col("rest"))) - F.sum(F.when(F.col("is_home") == 0, F.col("rest")))).cast("int").alias("rest_edge"),
     )
-    hw = Store(spark, root).games.select("game_id", F.when(F.col("h.wl") == "W", 1.0).otherwise(0.0).alias("_hw"))
+    hw = Store(spark, root).results.select("game_id", F.when(F.col("h.wl") == "W", 1.0).otherwise(0.0).alias("_hw"))
     return per_game.join(hw, "game_id").groupBy("rest_edge").agg(
         F.count("*").alias("games"), F.avg("_hw").alias("home_win_rate")
     )
@@ -121,4 +121,4 @@ def rest_edge_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_records(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of teams' meetings per league: games, wins each way, last meeting."""
-    return S.pair_records(Store(spark, root).games)
+    return S.pair_records(Store(spark, root).results)

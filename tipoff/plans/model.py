@@ -246,7 +246,7 @@ def model_bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def team_state(wb: Workbench) -> DataFrame:
     """Per team: current rating and last game; latest pre-game features; honours."""
     st = wb.store
-    board = E.current_ratings(E.elo_ratings(st.games))
+    board = E.current_ratings(E.elo_ratings(st.results))
     sides = MX.smoothed(MX.team_rows(st.team_games, st.clean, st.clean_players, st.teams, point_in_time=True))
     keyed = sides.join(st.team_games.select("game_id", "team_id", "league_id", "team", "game_date"), ["game_id", "team_id"])
     latest = keyed.groupBy("league_id", "team").agg(

@@ -14,7 +14,7 @@ from .store import Store
 
 
 def _elo(st: Store) -> DataFrame:
-    return E.elo_ratings(st.games)
+    return E.elo_ratings(st.results)
 
 
 def _scored(st: Store) -> DataFrame:

@@ -49,6 +49,11 @@ class Store:
     def games(self) -> DataFrame:
         return G.paired_games(self.clean)
 
+    @cached_property
+    def results(self) -> DataFrame:
+        """Paired games carrying only team ids, codes, results and points."""
+        return G.paired_games(self.clean, G.RESULT_COLUMNS)
+
     @cached_property
     def team_games(self) -> DataFrame:
         return G.team_games(self.games)
