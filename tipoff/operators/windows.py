@@ -102,15 +102,51 @@ def rest_days(tg: DataFrame, rest_cap: int = 10, opener_rest: int = 3) -> Column
 def adjusted_points(tg: DataFrame, league_avg: DataFrame, n: int = 10, minimum: int = 3) -> DataFrame:
     """pts / (d / A): points scaled by the rolling level of points allowed.
 
-    prev_allowed lags points allowed within (team, season). The n-row mean
-    then runs over the league's sides ordered by (team, date, game_id), so it
-    crosses team and season boundaries, as the training data defines it.
+    prev_allowed lags points allowed within (team, season). d is the mean of
+    the non-NULL prev_allowed over this row and the n - 1 rows before it when
+    the league's sides are ordered by (team, date, game_id) -- a frame that
+    crosses team and season boundaries, as the training data defines it --
+    and A (the league mean) when fewer than `minimum` values exist.
+
+    The frame is computed without a league-wide partition: each team's own
+    rows give a window partitioned by (league, team); a row among a team's
+    first n - 1 also sees the tail of the teams before it in code order.
+    That carry-in is the last n - 1 values of the preceding teams' tails,
+    built from a per-team table of at most n - 1 values per team.
     """
+    k = n - 1
     within = Window.partitionBy(*TEAM_SEASON).orderBy(*ORDER)
-    rolling = Window.partitionBy("league_id").orderBy("team", *ORDER).rowsBetween(-(n - 1), 0)
     t = tg.join(league_avg.select("league_id", F.col("league_avg_pts").alias("_A")), "league_id", "left")
-    t = t.withColumn("_prev_allowed", F.lag("pts_opp").over(within))
-    d = F.when(F.count("_prev_allowed").over(rolling) >= minimum, F.avg("_prev_allowed").over(rolling)).otherwise(F.col("_A"))
-    return t.withColumn("_d", d).withColumn(
-        "pts_opp_adj", F.col("pts") / (F.col("_d") / F.col("_A"))
-    ).drop("_prev_allowed", "_d", "_A")
+    t = t.withColumn("_prev_allowed", F.lag("pts_opp").over(within).cast("double"))
+    by_team = Window.partitionBy(*TEAM).orderBy(*ORDER)
+    frame = by_team.rowsBetween(-k, 0)
+    t = t.withColumns({
+        "_pos": F.row_number().over(by_team),
+        "_s": F.coalesce(F.sum("_prev_allowed").over(frame), F.lit(0.0)),
+        "_c": F.count("_prev_allowed").over(frame),
+    })
+    newest = Window.partitionBy(*TEAM).orderBy(F.col("game_date").desc(), F.col("game_id").desc())
+    tails = (
+        t.select(*TEAM, "game_date", "game_id", "_prev_allowed")
+        .withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= k)
+        .groupBy(*TEAM)
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("_r").alias("r"), F.col("_prev_allowed").alias("v"))), False).alias("_tail"))
+        .select(*TEAM, F.transform("_tail", lambda e: e["v"]).alias("_tail"))
+    )
+    earlier = Window.partitionBy("league_id").orderBy("team").rowsBetween(-k, -1)
+    carry = tails.select(
+        *TEAM, F.flatten(F.collect_list("_tail").over(earlier)).alias("_carry")
+    ).select(*TEAM, F.slice("_carry", F.greatest(F.size("_carry") - k + 1, F.lit(1)), k).alias("_carry"))
+    t = t.join(carry, TEAM, "left")
+    need = F.greatest(F.lit(n) - F.col("_pos"), F.lit(0))
+    borrowed = F.when(
+        need > 0, F.slice(F.coalesce("_carry", F.array().cast("array<double>")),
+                          F.greatest(F.size(F.coalesce("_carry", F.array().cast("array<double>"))) - need + 1, F.lit(1)), need)
+    ).otherwise(F.array().cast("array<double>"))
+    present = F.filter(borrowed, lambda v: v.isNotNull())
+    total = F.col("_s") + F.aggregate(present, F.lit(0.0), lambda acc, v: acc + v)
+    count = F.col("_c") + F.size(present)
+    d = F.when(count >= minimum, total / count).otherwise(F.col("_A"))
+    return t.withColumn("pts_opp_adj", F.col("pts") / (d / F.col("_A"))).drop(
+        "_prev_allowed", "_A", "_pos", "_s", "_c", "_carry"
+    )

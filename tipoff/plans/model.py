@@ -109,7 +109,7 @@ class Workbench:
         check_inputs(spark, root)
         self.spark, self.root = spark, root
         self.test_seasons = tuple(test_seasons)
-        self.store = Store(spark, root)
+        self.store = Store(spark, root, staged=True)
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -159,7 +159,7 @@ class Workbench:
 
 def build_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per-game matrix of the 209 pre-game features with the home-win label."""
-    st = Store(spark, root)
+    st = Store(spark, root, staged=True)
     m = MX.feature_matrix(st.games, st.team_games, st.clean, st.clean_players, st.teams, point_in_time=True)
     return m
 

@@ -7,20 +7,34 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import games as G
+from ..session import fresh_path
 from ..sources.tables import read_table
 
 
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared work folder and read it back.
+
+    Jobs that use the clean logs in many branches stage them once, so the
+    raw logs are scanned and deduplicated once instead of once per branch,
+    and a lost executor recomputes from the staged files, not the raw logs.
+    """
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class Store:
     """The tables under one root folder and their clean, paired forms.
 
-    Everything is lazy; nothing runs until a job's result is consumed. Frames
-    used twice in one plan share their exchanges through Spark's exchange
-    reuse.
+    Everything is lazy; nothing runs until a job's result is consumed. With
+    `staged=True` the clean team and player logs are written once to the
+    shared work folder and every later frame reads them from there.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, staged: bool = False):
         self.spark = spark
         self.root = root
+        self.staged = staged
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -39,11 +53,13 @@ class Store:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return G.clean_team_logs(self.team_logs)
+        c = G.clean_team_logs(self.team_logs)
+        return stage(self.spark, c, "clean-team-logs") if self.staged else c
 
     @cached_property
     def clean_players(self) -> DataFrame:
-        return G.clean_player_logs(self.player_logs)
+        c = G.clean_player_logs(self.player_logs)
+        return stage(self.spark, c, "clean-player-logs") if self.staged else c
 
     @cached_property
     def games(self) -> DataFrame:
