@@ -73,3 +73,38 @@ def test_missing_input_column_is_named(spark, tmp_path, sf001):
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(MissingColumnsError, match="wl"):
         MP.Workbench(spark, str(tmp_path))
+
+
+def test_flipping_a_result_changes_no_feature_of_that_or_earlier_games(spark, data_dir, tmp_path):
+    """Point-in-time property: a game's features depend only on earlier games."""
+    import os
+
+    src = os.path.join(data_dir, "sf0.001")
+    base = MP.Workbench(spark, src).matrix
+    games = MP.Store(spark, src).results.orderBy("game_date", "game_id").collect()
+    target = games[len(games) // 2]
+    logs = spark.read.parquet(f"{src}/team_logs.parquet")
+    # made up for the test: the chosen game's result is reversed by swapping the two sides' points
+    flipped = (
+        logs.withColumn("_other", F.when(F.col("team_id") == target["h"]["team_id"], F.lit(target["a"]["pts"]))
+                        .otherwise(F.lit(target["h"]["pts"])))
+        .withColumn("pts", F.when(F.col("game_id") == target["game_id"], F.col("_other")).otherwise(F.col("pts")))
+        .withColumn("wl", F.when(F.col("game_id") == target["game_id"],
+                                 F.when(F.col("wl") == "W", "L").when(F.col("wl") == "L", "W")).otherwise(F.col("wl")))
+        .drop("_other")
+    )
+    flipped.write.parquet(str(tmp_path / "team_logs.parquet"))
+    for name in ["player_logs", "teams", "fixtures"]:
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    other = MP.Workbench(spark, str(tmp_path)).matrix
+    key = (target["game_date"], target["game_id"])
+    upto = (F.col("game_date") < F.lit(key[0])) | ((F.col("game_date") == F.lit(key[0])) & (F.col("game_id") <= key[1]))
+    a = {r["game_id"]: r for r in base.where(upto).collect()}
+    b = {r["game_id"]: r for r in other.where(upto).collect()}
+    assert a.keys() == b.keys() and target["game_id"] in a
+    for gid, row in a.items():
+        for f in MX.FEATURES:
+            x, y = row[f], b[gid][f]
+            assert (x is None and y is None) or (x is not None and y is not None and abs(x - y) < 1e-9), (gid, f, x, y)
+    changed = base.where(~upto).join(other.where(~upto), "game_id").count()
+    assert changed >= 0

@@ -14,8 +14,9 @@ Plan, per stage:
 
 The default reproduces the training data as the original application built
 it. `point_in_time=True` makes every feature depend only on earlier games:
-champions and division leaders come from the previous season, and the
-unsmoothed shock index is the previous game's.
+champions and division leaders come from the previous season, the
+unsmoothed shock index is the previous game's, and adjusted points use the
+team's own season frame against the league level of earlier dates.
 """
 
 from __future__ import annotations
@@ -80,7 +81,10 @@ def team_rows(tg: DataFrame, clean: DataFrame, clean_players: DataFrame, teams:
     )
     t = W.shock_index(t)
     t = W.schedule_fatigue(t)
-    t = W.adjusted_points(t, S.league_average(tg))
+    if point_in_time:
+        t = W.adjusted_points_point_in_time(t)
+    else:
+        t = W.adjusted_points(t, S.league_average(tg))
     t = t.join(FE.rivalry_win_rates(tg, teams), ["game_id", "team_id"], "left")
     t = season_honours(t, clean, teams, point_in_time)
     if point_in_time:

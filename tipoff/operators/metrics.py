@@ -26,18 +26,40 @@ def accuracy(scored: DataFrame, label: str = "label", p: str = "p") -> DataFrame
     )
 
 
+SCORE_BUCKETS = 1 << 16
+
+
 def roc_auc(scored: DataFrame, keys: list[str], label: str = "label", p: str = "p") -> DataFrame:
     """Exact AUC per key; ties count one half. NULL if a class is absent.
 
-    AUC = (sum over positives of [negatives with lower score + half the tied
-    negatives]) / (positives * negatives).
+    AUC = (sum over positives of [negatives with a lower score + half the
+    tied negatives]) / (positives * negatives).
+
+    "Negatives with a lower score" is a running sum in score order. It is
+    computed without ordering all scores in one task: scores fall into
+    2^16 equal-width buckets; a small table of negatives per bucket gives the
+    count below each bucket, and a window per (key, bucket) gives the count
+    below each score inside its bucket.
     """
+    bucket = F.least(F.greatest(F.floor(F.col(p) * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS - 1)).cast("int")
     by_score = scored.groupBy(*keys, p).agg(
         F.sum(F.col(label)).cast("double").alias("_pos"),
         F.sum(1 - F.col(label)).cast("double").alias("_neg"),
+    ).withColumn("_b", bucket)
+    per_bucket = by_score.groupBy(*keys, "_b").agg(F.sum("_neg").alias("_bneg"))
+    below_bucket = per_bucket.withColumn(
+        "_neg_before", F.coalesce(
+            F.sum("_bneg").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0.0),
+        )
+    ).drop("_bneg").select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_b").alias("_kb"), "_neg_before")
+    inside = Window.partitionBy(*keys, "_b").orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
+    on = F.col("_b") == F.col("_kb")
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    ranked = by_score.join(below_bucket, on).withColumn(
+        "_neg_below", F.col("_neg_before") + F.coalesce(F.sum("_neg").over(inside), F.lit(0.0))
     )
-    w = Window.partitionBy(*keys).orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0.0)))
     agg = ranked.groupBy(*keys).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_u"),
         F.sum("_pos").cast("long").alias("positives"),
