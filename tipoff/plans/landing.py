@@ -41,18 +41,15 @@ def ingest_player_logs(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, LS.PLAYER_KIND)
 
 
-def landing_batches(logs: DataFrame) -> list:
-    """Landing years present in the logs, oldest first: the merge batches."""
-    years = logs.select(F.year("ingested_at").alias("y")).distinct().collect()
-    return sorted(r["y"] for r in years if r["y"] is not None)
-
-
 def _upsert(spark: SparkSession, root: str, kind: LS.LogKind) -> DataFrame:
-    """Merge the landed rows batch by batch (one batch per landing year)."""
+    """Merge every landed row into a new store.
+
+    The merge keeps the latest landing per key, which does not depend on
+    batch boundaries, so the whole table merges as one batch.
+    """
     valid = LS.validate(_raw(spark, root, kind.name), kind).where(F.col("reject_reason").isNull()).drop("reject_reason")
     store = fresh_path(spark, f"{kind.name}-upsert")
-    for year in landing_batches(valid):
-        LS.merge_into_store(spark, valid.where(F.year("ingested_at") == year), kind, store)
+    LS.merge_into_store(spark, valid, kind, store)
     if not path_exists(spark, store):
         return spark.createDataFrame([], kind.store)
     return LS.read_store(spark, store, kind)

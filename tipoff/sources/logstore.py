@@ -131,12 +131,12 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, kind: LogKind, store
     seasons = [r["season"] for r in batch.select("season").distinct().collect()]
     if not seasons:
         return 0
-    if path_exists(spark, store_path):
-        existing = read_store(spark, store_path, kind).where(F.col("season").isin(seasons))
-        combined = existing.unionByName(batch)
-    else:
-        combined = batch
-    merged = latest_per_key(combined, kind.key)
+    if not path_exists(spark, store_path):
+        # nothing to merge with: the batch's latest rows are the store
+        _write_partitions(latest_per_key(batch, kind.key), store_path)
+        return len(seasons)
+    existing = read_store(spark, store_path, kind).where(F.col("season").isin(seasons))
+    merged = latest_per_key(existing.unionByName(batch), kind.key)
     staging = fresh_path(spark, f"{kind.name}-merge")
     _write_partitions(merged, staging)
     _write_partitions(read_store(spark, staging, kind), store_path)
