@@ -1,9 +1,10 @@
 """Season-level facts: champions, playoff depth, records, leaders, standings.
 
-All inputs are clean team log rows (see `games.clean_team_logs`). These
-aggregates are keyed by (league, season, team) and are tiny next to the logs;
-the joins that put them back onto game rows use `sized_broadcast`-style
-checks in the callers, or plain shuffled joins.
+All inputs are clean team log rows (see `games.clean_team_logs`) or paired
+games. These aggregates are keyed by (league, season, team) and are tiny
+next to the logs; the joins that put them back onto game rows are plain
+joins, which adaptive execution broadcasts once their measured size is
+small.
 """
 
 from __future__ import annotations
@@ -210,10 +211,6 @@ def dataset_summary(games: DataFrame, clean: DataFrame) -> DataFrame:
     return summary.join(teams, "league_id").select("league_id", "games", "teams", "latest_season", "home_prev_playoffs")
 
 
-def is_flag(c: Column) -> Column:
-    return F.when(c, 1).otherwise(0)
-
-
 def pair_records(games: DataFrame) -> DataFrame:
     """Meetings of every unordered pair of codes: games, wins each way, last meeting."""
     home, away = F.col("h.team"), F.col("a.team")
