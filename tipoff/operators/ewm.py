@@ -50,22 +50,31 @@ def _group_ids(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
 
 
 def ewm_frame(pdf: pd.DataFrame, keys: list[str], specs: list[EwmSpec]) -> pd.DataFrame:
-    """Apply the specs to a pandas frame already sorted by (keys, order)."""
+    """Apply the specs to a pandas frame already sorted by (keys, order).
+
+    Specs sharing span, minimum and null handling run as one grouped call
+    over all their source columns.
+    """
     gid = _group_ids(pdf, keys)
     out = {}
+    families: dict = {}
     for s in specs:
-        x = pd.to_numeric(pdf[s.source], errors="coerce").astype("float64")
+        families.setdefault((s.span, s.min_periods, s.ignore_nulls, s.lagged), []).append(s)
+    for (span, min_periods, ignore_nulls, lagged), members in families.items():
+        sources = list(dict.fromkeys(m.source for m in members))
+        x = pdf[sources].apply(pd.to_numeric, errors="coerce").astype("float64")
         m = (
             x.groupby(gid)
-            .ewm(span=s.span, adjust=False, min_periods=s.min_periods, ignore_na=s.ignore_nulls)
+            .ewm(span=span, adjust=False, min_periods=min_periods, ignore_na=ignore_nulls)
             .mean()
             .reset_index(level=0, drop=True)
             .sort_index()
         )
-        if s.lagged:
+        if lagged:
             m = m.groupby(gid).shift(1)
-        out[s.name] = m.to_numpy()
-    return pd.DataFrame(out, index=pdf.index)
+        for spec in members:
+            out[spec.name] = m[spec.source].to_numpy()
+    return pd.DataFrame(out, index=pdf.index)[[s.name for s in specs]]
 
 
 def _stream(keys, specs, carry_cols):
