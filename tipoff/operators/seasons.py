@@ -72,13 +72,20 @@ def division_leaders(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_season(clean: DataFrame) -> DataFrame:
+def latest_season(logs: DataFrame) -> DataFrame:
     """(league_id, season) of each league's greatest season label."""
-    return clean.groupBy("league_id").agg(F.max("season").alias("season"))
+    return logs.groupBy("league_id").agg(F.max("season").alias("season"))
 
 
-def in_latest_season(clean: DataFrame) -> DataFrame:
-    return clean.join(latest_season(clean), ["league_id", "season"], "left_semi")
+def in_latest_season(logs: DataFrame) -> DataFrame:
+    """Rows of each league's latest season.
+
+    Applied to the landed rows before cleaning, this keeps the
+    deduplication shuffle to one season: the season label of a side does not
+    change between its landings, so cleaning after the filter gives the same
+    rows as filtering the clean rows.
+    """
+    return logs.join(latest_season(logs), ["league_id", "season"], "left_semi")
 
 
 def win_loss_records(clean_rs: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,65 +93,66 @@ def win_loss_records(clean_rs: DataFrame, keys: list[str]) -> DataFrame:
     return clean_rs.groupBy(*keys).agg(
         F.count_if(F.col("wl") == "W").alias("wins"),
         F.count_if(F.col("wl") == "L").alias("losses"),
-    ).withColumn(
-        "win_pct",
-        F.when(F.col("wins") + F.col("losses") > 0, F.col("wins") / (F.col("wins") + F.col("losses"))).otherwise(0.0),
-    )
+    ).withColumn("win_pct", _win_pct())
 
 
-def league_standings(clean: DataFrame, teams: DataFrame) -> DataFrame:
-    """Latest-season regular-season standings with names, conference and streak."""
-    rs = in_latest_season(clean).where(F.col("season_type") == "RS")
-    order = F.struct("game_date", "game_id")
+def _win_pct() -> Column:
+    decided = F.col("wins") + F.col("losses")
+    return F.when(decided > 0, F.col("wins") / decided).otherwise(0.0)
+
+
+def league_standings(latest_clean: DataFrame, teams: DataFrame) -> DataFrame:
+    """Regular-season standings of the latest season: record, names, conference, streak.
+
+    `latest_clean` holds the clean rows of each league's latest season. One
+    window pass per team (game order) marks where each run of equal results
+    starts, skipping NULL results; one aggregate then gives the record, the
+    latest team id and the length of the last run.
+    """
     keys = ["league_id", "team"]
-    rec = rs.groupBy(*keys).agg(
+    rs = latest_clean.where(F.col("season_type") == "RS")
+    w = Window.partitionBy(*keys).orderBy("game_date", "game_id")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    decided = F.col("wl").isin("W", "L")
+    prev = F.last(F.when(decided, F.col("wl")), True).over(before)
+    marked = rs.withColumns({
+        "_d": decided,
+        "_pos": F.sum(F.when(decided, 1).otherwise(0)).over(upto),
+        "_starts": decided & (prev.isNull() | (prev != F.col("wl"))),
+    }).withColumn("_start", F.last(F.when(F.col("_starts"), F.col("_pos")), True).over(upto))
+    order = F.struct("game_date", "game_id")
+    rec = marked.groupBy(*keys).agg(
         F.max("season").alias("season"),
         F.count_if(F.col("wl") == "W").alias("wins"),
         F.count_if(F.col("wl") == "L").alias("losses"),
         F.max_by("team_id", order).alias("team_id"),
-    ).withColumn(
-        "win_pct",
-        F.when(F.col("wins") + F.col("losses") > 0, F.col("wins") / (F.col("wins") + F.col("losses"))).otherwise(0.0),
-    )
-    streaks = current_streaks(rs, keys)
+        F.max_by(F.struct("wl", "_start"), F.when(F.col("_d"), order)).alias("_last"),
+        F.count_if("_d").alias("_n"),
+    ).withColumns({
+        "win_pct": _win_pct(),
+        "current_streak": F.when(
+            F.col("_n") > 0,
+            F.concat(F.col("_last.wl"), (F.col("_n") - F.col("_last._start") + 1).cast("string")),
+        ),
+    })
     names = teams.select(
         "team_id", F.col("name").alias("team_name"), F.col("city").alias("team_city"), "conference"
     ).dropDuplicates(["team_id"])
-    return (
-        rec.join(streaks, keys, "left")
-        .join(names, "team_id", "left")
-        .select("league_id", "season", "team", "team_id", "team_name", "team_city", "conference",
-                "wins", "losses", "win_pct", "current_streak")
+    return rec.join(names, "team_id", "left").select(
+        "league_id", "season", "team", "team_id", "team_name", "team_city", "conference",
+        "wins", "losses", "win_pct", "current_streak",
     )
 
 
-def current_streaks(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """'W3' / 'L2': how many of the latest decided games share the last result.
-
-    A run id is the running count of result changes in game order; the streak
-    is the size of the last run. NULL results are skipped.
-    """
-    decided = rows.where(F.col("wl").isin("W", "L")).select(*keys, "game_date", "game_id", "wl")
-    w = Window.partitionBy(*keys).orderBy("game_date", "game_id")
-    changed = F.when(F.lag("wl").over(w) == F.col("wl"), 0).otherwise(1)
-    runs = decided.withColumn("_run", F.sum(changed).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    last = runs.withColumn("_last", F.max("_run").over(Window.partitionBy(*keys)))
-    return last.where(F.col("_run") == F.col("_last")).groupBy(*keys).agg(
-        F.concat(F.first("wl"), F.count("*").cast("string")).alias("current_streak")
-    )
-
-
-def conference_ranks(clean: DataFrame, teams: DataFrame) -> DataFrame:
+def conference_ranks(latest_clean: DataFrame, teams: DataFrame) -> DataFrame:
     """Position within (league, conference) of the latest season by win rate."""
-    rs = in_latest_season(clean).where(F.col("season_type") == "RS")
+    rs = latest_clean.where(F.col("season_type") == "RS")
     rec = rs.groupBy("league_id", "team").agg(
         F.count_if(F.col("wl") == "W").alias("wins"),
         F.count_if(F.col("wl") == "L").alias("losses"),
         F.max_by("team_id", F.struct("game_date", "game_id")).alias("team_id"),
-    ).withColumn(
-        "win_pct",
-        F.when(F.col("wins") + F.col("losses") > 0, F.col("wins") / (F.col("wins") + F.col("losses"))).otherwise(0.0),
-    )
+    ).withColumn("win_pct", _win_pct())
     conf = teams.select("team_id", "conference").dropDuplicates(["team_id"])
     ranked = rec.join(conf, "team_id", "left").withColumn("conference", F.coalesce("conference", F.lit("Unk")))
     w = Window.partitionBy("league_id", "conference").orderBy(F.col("win_pct").desc(), F.col("team"))

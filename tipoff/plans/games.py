@@ -53,12 +53,12 @@ def division_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def league_standings(spark: SparkSession, root: str) -> DataFrame:
     st = Store(spark, root)
-    return S.league_standings(st.clean, st.teams)
+    return S.league_standings(st.latest_clean, st.teams)
 
 
 def conference_ranks(spark: SparkSession, root: str) -> DataFrame:
     st = Store(spark, root)
-    return S.conference_ranks(st.clean, st.teams)
+    return S.conference_ranks(st.latest_clean, st.teams)
 
 
 def longest_streaks(spark: SparkSession, root: str) -> DataFrame:

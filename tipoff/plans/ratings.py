@@ -72,7 +72,7 @@ def fixture_rest(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_records(spark: SparkSession, root: str) -> DataFrame:
     st = Store(spark, root)
-    return X.compare_records(st.table("fixtures"), st.clean)
+    return X.compare_records(st.table("fixtures"), st.latest_clean)
 
 
 def season_status(spark: SparkSession, root: str) -> DataFrame:
@@ -92,11 +92,11 @@ def scoreboard_fixtures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_games(spark: SparkSession, root: str) -> DataFrame:
-    return V.recent_games(Store(spark, root).clean)
+    return V.recent_games(Store(spark, root).latest_clean)
 
 
 def team_form_report(spark: SparkSession, root: str) -> DataFrame:
-    return V.team_form_report(Store(spark, root).clean)
+    return V.team_form_report(Store(spark, root).latest_clean)
 
 
 def last_games(spark: SparkSession, root: str) -> DataFrame:

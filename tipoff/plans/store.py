@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import games as G
+from ..operators import seasons as S
 from ..session import fresh_path
 from ..sources.tables import read_table
 
@@ -56,6 +57,11 @@ class Store:
         c = G.clean_team_logs(self.team_logs)
         return stage(self.spark, c, "clean-team-logs") if self.staged else c
 
+    @cached_property
+    def latest_clean(self) -> DataFrame:
+        """Clean rows of each league's latest season, filtered before deduplication."""
+        return G.clean_team_logs(S.in_latest_season(self.team_logs))
+
     @cached_property
     def clean_players(self) -> DataFrame:
         c = G.clean_player_logs(self.player_logs)
