@@ -53,8 +53,8 @@ def clean_player_logs(player_logs: DataFrame) -> DataFrame:
     )
 
 
-def _side(prefix: str) -> list[Column]:
-    return [F.col(f"{prefix}.{c}").alias(c) for c in SIDE_COLUMNS]
+def _side(prefix: str, columns: list[str]) -> list[Column]:
+    return [F.col(f"{prefix}.{c}").alias(c) for c in columns]
 
 
 RESULT_COLUMNS = ["team_id", "team", "wl", "pts"]
@@ -102,12 +102,14 @@ def home_win(wl: Column) -> Column:
 def team_games(games: DataFrame) -> DataFrame:
     """Two rows per paired game, one from each side's perspective.
 
-    Keeps every side measure plus `opp_team`, `opp_team_id`, `is_home`,
-    `pts_opp`, `margin` and `won` (NULL when either score is NULL).
+    Keeps every side measure the games carry, plus `opp_team`, `opp_team_id`,
+    `is_home`, `pts_opp`, `margin` and `won` (NULL when either score is NULL).
     """
+    columns = [f.name for f in games.schema["h"].dataType.fields]
+
     def perspective(own: str, opp: str, is_home: int) -> Column:
         return F.struct(
-            *_side(own),
+            *_side(own, columns),
             F.col(f"{opp}.team").alias("opp_team"),
             F.col(f"{opp}.team_id").alias("opp_team_id"),
             F.lit(is_home).alias("is_home"),

@@ -73,10 +73,20 @@ def roc_auc(scored: DataFrame, keys: list[str], label: str = "label", p: str = "
 
 
 def roc_auc_with_total(scored: DataFrame, key: str = "league_id", label: str = "label", p: str = "p") -> DataFrame:
-    """Per-key AUC plus one overall row whose key is NULL."""
-    per = roc_auc(scored, [key], label, p)
-    overall = roc_auc(scored.select(F.lit(None).cast(scored.schema[key].dataType).alias(key), label, p), [key], label, p)
-    return per.unionByName(overall)
+    """Per-key AUC plus one overall row whose key is NULL, in one pass over the scores.
+
+    Each row is counted twice, once under its key and once under the overall
+    row, so the scored input is read once.
+    """
+    dtype = scored.schema[key].dataType
+    both = scored.select(
+        label, p,
+        F.inline(F.array(
+            F.struct(F.col(key).alias(key), F.lit(False).alias("_total")),
+            F.struct(F.lit(None).cast(dtype).alias(key), F.lit(True).alias("_total")),
+        )),
+    )
+    return roc_auc(both, [key, "_total"], label, p).drop("_total")
 
 
 def class_report(scored: DataFrame, label: str = "label", p: str = "p") -> DataFrame:

@@ -70,7 +70,7 @@ def home_court_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def league_average(spark: SparkSession, root: str) -> DataFrame:
-    return S.league_average(Store(spark, root).team_games)
+    return S.league_average(Store(spark, root).team_results)
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def home_advantage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shock_index(spark: SparkSession, root: str) -> DataFrame:
-    return W.shock_index(Store(spark, root).team_games).select("game_id", "team_id", "team", "shock_index")
+    return W.shock_index(Store(spark, root).team_results).select("game_id", "team_id", "team", "shock_index")
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
@@ -96,19 +96,19 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schedule_fatigue(spark: SparkSession, root: str) -> DataFrame:
-    return W.schedule_fatigue(Store(spark, root).team_games).select(
+    return W.schedule_fatigue(Store(spark, root).team_results).select(
         "game_id", "team_id", "team", "games_7d", "is_back_to_back", "rest_days"
     )
 
 
 def adjusted_points(spark: SparkSession, root: str) -> DataFrame:
     st = Store(spark, root)
-    return W.adjusted_points(st.team_games, S.league_average(st.team_games)).select("game_id", "team_id", "pts_opp_adj")
+    return W.adjusted_points(st.team_results, S.league_average(st.team_results)).select("game_id", "team_id", "pts_opp_adj")
 
 
 def rest_edge_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Home-win rate by the home-minus-away rest-day difference."""
-    tg = Store(spark, root).team_games
+    tg = Store(spark, root).team_results
     rest = tg.withColumn("rest", W.rest_days(tg)).select("game_id", "is_home", "rest", "won", "season_type")
     per_game = rest.groupBy("game_id").agg(
         (F.sum(F.when(F.col("is_home") == 1, F.col("rest"))) - F.sum(F.when(F.col("is_home") == 0, F.col("rest")))).cast("int").alias("rest_edge"),

@@ -100,15 +100,15 @@ def team_form_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_games(spark: SparkSession, root: str) -> DataFrame:
-    return V.last_games(Store(spark, root).team_games).select(
+    return V.last_games(Store(spark, root).team_results).select(
         "league_id", "team", "recency", "game_id", "game_date", "pts", "pts_opp", "margin"
     )
 
 
 def current_form(spark: SparkSession, root: str) -> DataFrame:
-    return V.current_form(Store(spark, root).team_games)
+    return V.current_form(Store(spark, root).team_results)
 
 
 def recent_adjusted_points(spark: SparkSession, root: str) -> DataFrame:
     st = Store(spark, root)
-    return V.recent_adjusted_points(st.team_games, S.league_average(st.team_games))
+    return V.recent_adjusted_points(st.team_results, S.league_average(st.team_results))

@@ -79,3 +79,8 @@ class Store:
     @cached_property
     def team_games(self) -> DataFrame:
         return G.team_games(self.games)
+
+    @cached_property
+    def team_results(self) -> DataFrame:
+        """Team-perspective rows carrying only codes, results and points."""
+        return G.team_games(self.results)
