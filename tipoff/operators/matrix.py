@@ -12,8 +12,10 @@ Plan, per stage:
    row with a home and an away struct (one shuffle instead of two joins).
 4. Game-level features (Elo, home advantage, head-to-head) join on game_id.
 
-The default reproduces the training data as the original application built
-it. `point_in_time=True` makes every feature depend only on earlier games:
+The default keeps the historical feature definitions, some of which read
+facts of the game's own season (its champion, its division leaders, its
+final shock value). `point_in_time=True` makes every feature depend only on
+earlier games:
 champions and division leaders come from the previous season, the
 unsmoothed shock index is the previous game's, and adjusted points use the
 team's own season frame against the league level of earlier dates.
