@@ -205,3 +205,16 @@ def test_dates_in_three_styles(spark):
     df = spark.createDataFrame([("2024-11-03",), ("2024-11-03T00:00:00",), ("NOV 03, 2024",), ("nov 3, 2024",), ("03/11/2024",)], "d string")
     got = [r[0] for r in df.select(TX.parse_game_date("d")).collect()]
     assert got[:4] == [dt.date(2024, 11, 3)] * 4 and got[4] is None
+
+
+def test_sample_is_exact_repeatable_and_seeded(spark):
+    games = spark.range(20000).select(F.format_string("g%07d", "id").alias("game_id"), F.lit(1).cast("long").alias("league_id"),
+                                      F.lit("2024-25").alias("season"))
+    a = FE.sample_games(games, 500, 42)
+    b = FE.sample_games(games.repartition(7), 500, 42)
+    full = games.select("game_id", F.xxhash64(F.lit(42), F.col("game_id")).alias("k")).orderBy("k", "game_id").limit(500)
+    ids = sorted(r[0] for r in a.collect())
+    assert len(ids) == 500 == len(set(ids))
+    assert ids == sorted(r[0] for r in b.collect()) == sorted(r[0] for r in full.collect())
+    assert ids != sorted(r[0] for r in FE.sample_games(games, 500, 7).collect())
+    assert FE.sample_games(games.limit(30), 500, 42).count() == 30

@@ -162,9 +162,21 @@ def box_score_deciles(clean: DataFrame, metrics=("pts", "fg_pct", "fg3_pct", "re
 def sample_games(games: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) games, repeatable: the n smallest seeded hashes of game_id.
 
-    The ordering key depends only on (seed, game_id), so the sample does not
-    depend on partitioning or row order. Spark plans the global top-n as a
-    per-partition top-n followed by a merge of at most n rows per task.
+    The key depends only on (seed, game_id), so the sample does not depend on
+    partitioning or row order. To keep the final ordering small however many
+    partitions there are, rows are first cut at a hash threshold that keeps a
+    little over n of them (hashes are uniform), and only those are ordered.
+    If the cut keeps fewer than n rows, which is very unlikely, the whole
+    table is ordered instead; either way the result is the same n rows.
     """
     key = F.xxhash64(F.lit(seed), F.col("game_id"))
-    return games.select("game_id", "league_id", "season", key.alias("_k")).orderBy("_k", "game_id").limit(n).drop("_k")
+    keyed = games.select("game_id", "league_id", "season", key.alias("_k"))
+    total = keyed.count()
+    if total > n:
+        keep = min(1.0, (n + 8.0 * n ** 0.5 + 64.0) / total)
+        threshold = int(-(2 ** 63) + keep * (2 ** 64))
+        if threshold < 2 ** 63 - 1:
+            cut = keyed.where(F.col("_k") < F.lit(threshold))
+            if cut.count() >= n:
+                keyed = cut
+    return keyed.orderBy("_k", "game_id").limit(n).drop("_k")
