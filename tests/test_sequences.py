@@ -157,3 +157,17 @@ def test_current_form(spark, root, frames):
 
             assert same(got.loc[key, f"{m}_ema5"], fold(vals[-5:], 1 / 3)), key
             assert same(got.loc[key, f"{m}_ema10"], fold(vals, 2 / 11)), key
+
+
+def test_season_end_ratings(spark, root, elo_ref):
+    got = RA.season_end_ratings(spark, root).toPandas().set_index(["league_id", "season", "team"])
+    frames = brute.frames(root)["games"][["game_id", "season", "game_date"]]
+    ref = elo_ref.merge(frames, on="game_id").sort_values(["game_date", "game_id"])
+    sides = pd.concat([
+        ref[["league_id", "season", "home_team", "elo_home_post"]].set_axis(["league_id", "season", "team", "r"], axis=1),
+        ref[["league_id", "season", "away_team", "elo_away_post"]].set_axis(["league_id", "season", "team", "r"], axis=1),
+    ]).sort_index(kind="stable")
+    last = sides.groupby(["league_id", "season", "team"])["r"].last()
+    assert len(got) == len(last)
+    for key, r in last.items():
+        assert abs(got.loc[key, "rating"] - r) < 1e-9

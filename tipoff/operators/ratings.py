@@ -149,3 +149,20 @@ def upset_games(elo: DataFrame) -> DataFrame:
         exp.alias("winner_expectation"),
         F.abs(F.col("home_pts") - F.col("away_pts")).cast("int").alias("margin"),
     ).where(F.col("winner_expectation") < 0.5)
+
+
+def season_end_ratings(elo: DataFrame) -> DataFrame:
+    """Each team's rating after its last game of every season, and its rank that season."""
+    def side(team: str, post: str):
+        return F.struct(F.col(team).alias("team"), F.col(post).alias("rating"))
+
+    hist = elo.select(
+        "league_id", "season", "game_id", "game_date",
+        F.inline(F.array(side("home_team", "elo_home_post"), side("away_team", "elo_away_post"))),
+    )
+    per = hist.groupBy("league_id", "season", "team").agg(
+        F.max_by("rating", F.struct("game_date", "game_id")).alias("rating"),
+        F.count("*").alias("games"),
+    )
+    w = Window.partitionBy("league_id", "season").orderBy(F.col("rating").desc(), F.col("team"))
+    return per.withColumn("rank", F.row_number().over(w).cast("int"))

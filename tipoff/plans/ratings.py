@@ -112,3 +112,8 @@ def current_form(spark: SparkSession, root: str) -> DataFrame:
 def recent_adjusted_points(spark: SparkSession, root: str) -> DataFrame:
     st = Store(spark, root)
     return V.recent_adjusted_points(st.team_results, S.league_average(st.team_results))
+
+
+def season_end_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's Elo rating at the end of each season, ranked within the league."""
+    return E.season_end_ratings(_elo(Store(spark, root)))
