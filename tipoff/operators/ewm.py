@@ -22,13 +22,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
 class EwmSpec:
-    """One output column: EWM of `source` with `span` and `min_periods`."""
+    """One output column: EWM of `source` with `span` and `min_periods`.
+
+    `source` may name the output of an earlier spec, so a smoothed series can
+    itself be smoothed in the same pass. `fill` replaces a missing result.
+    """
 
     name: str
     source: str
@@ -36,6 +41,7 @@ class EwmSpec:
     min_periods: int = 0
     ignore_nulls: bool = False
     lagged: bool = True
+    fill: float | None = None
 
 
 def _group_ids(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
@@ -56,13 +62,14 @@ def ewm_frame(pdf: pd.DataFrame, keys: list[str], specs: list[EwmSpec]) -> pd.Da
     over all their source columns.
     """
     gid = _group_ids(pdf, keys)
-    out = {}
+    out: dict = {}
     families: dict = {}
     for s in specs:
-        families.setdefault((s.span, s.min_periods, s.ignore_nulls, s.lagged), []).append(s)
-    for (span, min_periods, ignore_nulls, lagged), members in families.items():
+        families.setdefault((s.span, s.min_periods, s.ignore_nulls, s.lagged, s.fill), []).append(s)
+    for (span, min_periods, ignore_nulls, lagged, fill), members in families.items():
         sources = list(dict.fromkeys(m.source for m in members))
-        x = pdf[sources].apply(pd.to_numeric, errors="coerce").astype("float64")
+        columns = {c: (out[c] if c in out else pdf[c].to_numpy()) for c in sources}
+        x = pd.DataFrame(columns, index=pdf.index).apply(pd.to_numeric, errors="coerce").astype("float64")
         m = (
             x.groupby(gid)
             .ewm(span=span, adjust=False, min_periods=min_periods, ignore_na=ignore_nulls)
@@ -72,6 +79,8 @@ def ewm_frame(pdf: pd.DataFrame, keys: list[str], specs: list[EwmSpec]) -> pd.Da
         )
         if lagged:
             m = m.groupby(gid).shift(1)
+        if fill is not None:
+            m = m.fillna(fill)
         for spec in members:
             out[spec.name] = m[spec.source].to_numpy()
     return pd.DataFrame(out, index=pdf.index)[[s.name for s in specs]]
@@ -103,17 +112,24 @@ def _stream(keys, specs, carry_cols):
 
 
 def ewm_columns(
-    df: DataFrame, keys: list[str], order: list[str], specs: list[EwmSpec], carry: list[str]
+    df: DataFrame, keys: list[str], order: list[str], specs: list[EwmSpec], carry: list[str],
+    cluster_by: list[str] | None = None,
 ) -> DataFrame:
     """Add the EWM columns in `specs` to `df`, one series per `keys`.
 
     `carry` lists the columns passed through (they should identify the row).
+    Rows are clustered by `cluster_by` (a prefix of `keys`, default `keys`).
+    The clustering is requested through a window partitioned by those
+    columns, so Spark adds no shuffle when the input is already partitioned
+    that way (for example after other team windows).
     """
-    sources = sorted({s.source for s in specs})
+    cluster = cluster_by or keys
+    sources = sorted({s.source for s in specs} - {s.name for s in specs})
     needed = list(dict.fromkeys(keys + order + carry + sources))
     carry_cols = list(dict.fromkeys(carry))
     schema = T.StructType(
         [df.schema[c] for c in carry_cols] + [T.StructField(s.name, T.DoubleType(), True) for s in specs]
     )
-    prepared = df.select(*needed).repartition(*keys).sortWithinPartitions(*keys, *order)
+    anchored = df.select(*needed).withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*cluster)))
+    prepared = anchored.sortWithinPartitions(*keys, *order)
     return prepared.mapInPandas(_stream(keys, specs, carry_cols), schema)

@@ -41,32 +41,36 @@ def ewm_form(tg: DataFrame, metrics: list[str] = BOX_METRICS) -> DataFrame:
     return ewm_columns(tg, TEAM_SEASON, ORDER, form_specs(metrics), ["game_id", "team_id"])
 
 
-def rivalry_win_rates(tg: DataFrame, teams: DataFrame) -> DataFrame:
-    """EWM win rates in same-conference (span 20, 5 needed) and same-division
-    (span 10, 3 needed) games, earlier in the season; 0.5 otherwise.
+RIVALRY_SPECS = [
+    EwmSpec("conf_win_rate", "_won_conf", 20, 5, ignore_nulls=True, fill=0.5),
+    EwmSpec("div_win_rate", "_won_div", 10, 3, ignore_nulls=True, fill=0.5),
+]
 
-    Other games are NULL in the masked series and are skipped without decay.
-    """
+
+def rivalry_masks(tg: DataFrame, teams: DataFrame) -> DataFrame:
+    """`_won_conf` / `_won_div`: the result in same-conference / same-division
+    games, NULL in other games. Unmatched alignments are 'Unk', and two 'Unk'
+    values count as equal. A NULL score counts as not won."""
     al = S.alignment(teams)
     own = al.select("league_id", "team", F.col("conference").alias("_conf"), F.col("division").alias("_div"))
     opp = al.select("league_id", F.col("team").alias("opp_team"), F.col("conference").alias("_oconf"), F.col("division").alias("_odiv"))
     t = tg.join(own, ["league_id", "team"], "left").join(opp, ["league_id", "opp_team"], "left")
     unk = F.lit("Unk")
     won = F.when(F.col("pts") > F.col("pts_opp"), 1.0).otherwise(0.0)
-    t = t.withColumns({
+    return t.withColumns({
         "_won_conf": F.when(F.coalesce("_conf", unk) == F.coalesce("_oconf", unk), won),
         "_won_div": F.when(F.coalesce("_div", unk) == F.coalesce("_odiv", unk), won),
-    })
-    specs = [
-        EwmSpec("_conf_rate", "_won_conf", 20, 5, ignore_nulls=True),
-        EwmSpec("_div_rate", "_won_div", 10, 3, ignore_nulls=True),
-    ]
-    out = ewm_columns(t, TEAM_SEASON, ORDER, specs, ["game_id", "team_id"])
-    return out.select(
-        "game_id", "team_id",
-        F.coalesce("_conf_rate", F.lit(0.5)).alias("conf_win_rate"),
-        F.coalesce("_div_rate", F.lit(0.5)).alias("div_win_rate"),
-    )
+    }).drop("_conf", "_div", "_oconf", "_odiv")
+
+
+def rivalry_win_rates(tg: DataFrame, teams: DataFrame) -> DataFrame:
+    """EWM win rates in same-conference (span 20, 5 needed) and same-division
+    (span 10, 3 needed) games, earlier in the season; 0.5 otherwise.
+
+    Other games are NULL in the masked series and are skipped without decay.
+    """
+    out = ewm_columns(rivalry_masks(tg, teams), TEAM_SEASON, ORDER, RIVALRY_SPECS, ["game_id", "team_id"])
+    return out.select("game_id", "team_id", "conf_win_rate", "div_win_rate")
 
 
 def honour_flags(tg: DataFrame, clean: DataFrame, teams: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 Plan, per stage:
 
 1. Team games (two rows per paired game) gain pace, player totals, lineup
-   strength, shock, schedule load, adjusted points, rivalry rates and
+   strength, shock, schedule load, adjusted points, rivalry masks and
    season honours. These are joins on (game_id, team_id) and windows keyed
    by team; the windows share one shuffle by (league, team).
-2. One streamed EWM pass adds 58 smoothed columns (29 metrics x 2 spans)
-   per (league, team, season) series.
+2. One streamed EWM pass per (league, team, season) series computes the
+   conference and division win rates and then 58 smoothed columns
+   (29 metrics x 2 spans), the rates among them.
 3. A single aggregate by game_id turns each game's two team rows into one
    row with a home and an away struct (one shuffle instead of two joins).
 4. Game-level features (Elo, home advantage, head-to-head) join on game_id.
@@ -81,13 +82,15 @@ def team_rows(tg: DataFrame, clean: DataFrame, clean_players: DataFrame, teams:
     t = t.join(strength, ["game_id", "team_id"], "left").withColumn(
         "team_player_strength", F.coalesce("team_player_strength", F.lit(0.0))
     )
+    # one shuffle by team serves every team window below and the smoothing pass
+    t = t.repartition("league_id", "team")
     t = W.shock_index(t)
     t = W.schedule_fatigue(t)
     if point_in_time:
-        t = W.adjusted_points_point_in_time(t)
+        t = W.adjusted_points_point_in_time(t, level_source=tg)
     else:
         t = W.adjusted_points(t, S.league_average(tg))
-    t = t.join(FE.rivalry_win_rates(tg, teams), ["game_id", "team_id"], "left")
+    t = FE.rivalry_masks(t, teams)
     t = season_honours(t, clean, teams, point_in_time)
     if point_in_time:
         w = Window.partitionBy("league_id", "team", "season").orderBy("game_date", "game_id")
@@ -98,10 +101,12 @@ def team_rows(tg: DataFrame, clean: DataFrame, clean_players: DataFrame, teams:
 
 
 def smoothed(t: DataFrame) -> DataFrame:
-    """The streamed EWM pass: 58 smoothed columns plus the carried direct ones."""
-    carry = ["game_id", "team_id", "is_home", "rest_days", "shock_direct", "games_7d", "is_back_to_back",
-             "conf_win_rate", "div_win_rate"] + HONOURS
-    out = ewm_columns(t, FE.TEAM_SEASON, FE.ORDER, FE.form_specs(FE.BASE_METRICS), carry)
+    """The streamed EWM pass: rivalry rates, then 58 smoothed columns, plus the
+    carried direct ones. The rates are outputs of the same pass that smooths
+    them, so the series are shuffled and sorted once."""
+    carry = ["game_id", "team_id", "is_home", "rest_days", "shock_direct", "games_7d", "is_back_to_back"] + HONOURS
+    specs = FE.RIVALRY_SPECS + FE.form_specs(FE.BASE_METRICS)
+    out = ewm_columns(t, FE.TEAM_SEASON, FE.ORDER, specs, carry, cluster_by=["league_id", "team"])
     return out.withColumnRenamed("shock_direct", "shock_index")
 
 

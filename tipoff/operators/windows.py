@@ -152,19 +152,22 @@ def adjusted_points(tg: DataFrame, league_avg: DataFrame, n: int = 10, minimum:
     )
 
 
-def adjusted_points_point_in_time(tg: DataFrame, n: int = 10, minimum: int = 3) -> DataFrame:
+def adjusted_points_point_in_time(tg: DataFrame, n: int = 10, minimum: int = 3,
+                                  level_source: DataFrame | None = None) -> DataFrame:
     """Point-in-time variant of `adjusted_points`: uses earlier games only.
 
     d is the mean of prev_allowed over this row and the n - 1 before it
     within the team's season. The league level A is the mean points per side
     over the league's earlier dates: a running sum over a table of one row per
     (league, date), joined back. Without earlier dates, or with fewer than
-    `minimum` values for d, the points are left as they are.
+    `minimum` values for d, the points are left as they are. `level_source`
+    (default `tg`) supplies the points for the league level; pass the plain
+    team games when `tg` carries expensive joins.
     """
     within = Window.partitionBy(*TEAM_SEASON).orderBy(*ORDER)
     t = tg.withColumn("_prev_allowed", F.lag("pts_opp").over(within).cast("double"))
     frame = within.rowsBetween(-(n - 1), 0)
-    daily = tg.groupBy("league_id", "game_date").agg(F.sum("pts").alias("_sp"), F.count("pts").alias("_np"))
+    daily = (level_source if level_source is not None else tg).groupBy("league_id", "game_date").agg(F.sum("pts").alias("_sp"), F.count("pts").alias("_np"))
     before = Window.partitionBy("league_id").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
     level = daily.select(
         "league_id", "game_date", (F.sum("_sp").over(before) / F.sum("_np").over(before)).alias("_A")

@@ -28,8 +28,9 @@ class Store:
     """The tables under one root folder and their clean, paired forms.
 
     Everything is lazy; nothing runs until a job's result is consumed. With
-    `staged=True` the clean team and player logs are written once to the
-    shared work folder and every later frame reads them from there.
+    `staged=True` the clean team and player logs and the paired games are
+    written once to the shared work folder and every later frame reads them
+    from there, so a job with many branches shuffles the logs once.
     """
 
     def __init__(self, spark: SparkSession, root: str, staged: bool = False):
@@ -69,7 +70,8 @@ class Store:
 
     @cached_property
     def games(self) -> DataFrame:
-        return G.paired_games(self.clean)
+        g = G.paired_games(self.clean)
+        return stage(self.spark, g, "paired-games") if self.staged else g
 
     @cached_property
     def results(self) -> DataFrame:
