@@ -218,3 +218,14 @@ def test_sample_is_exact_repeatable_and_seeded(spark):
     assert ids == sorted(r[0] for r in b.collect()) == sorted(r[0] for r in full.collect())
     assert ids != sorted(r[0] for r in FE.sample_games(games, 500, 7).collect())
     assert FE.sample_games(games.limit(30), 500, 42).count() == 30
+
+
+def test_default_fixture_date_is_the_utc_date(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(dt.datetime(2026, 1, 10, 3, 0, tzinfo=dt.timezone.utc),)], "ts timestamp")
+        got = df.select(X.utc_date(F.col("ts")).alias("d")).first()["d"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.date(2026, 1, 10)
