@@ -4,6 +4,8 @@ The small tables hold only two seasons, so these tests hold out the later
 one and train on the earlier.
 """
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +110,13 @@ def test_flipping_a_result_changes_no_feature_of_that_or_earlier_games(spark, da
             assert (x is None and y is None) or (x is not None and y is not None and abs(x - y) < 1e-9), (gid, f, x, y)
     changed = base.where(~upto).join(other.where(~upto), "game_id").count()
     assert changed >= 0
+
+
+def test_tuning_trials_are_seeded_and_scored(spark, bench):
+    train = MO.standardized(bench.train_rows, bench.bundle.scaler)
+    holdout = MO.standardized(MX.complete_rows(bench.matrix.where(F.col("split") == "test")), bench.bundle.scaler)
+    trials = MO.tune(train, holdout, bench.features, trials=2, parallel=2)
+    assert [t.trial for t in trials] == [1, 2]
+    assert all(0.0 <= t.roc_auc <= 1.0 for t in trials)
+    rng = random.Random(MO.SEED)
+    assert [t.params for t in trials] == [MO.draw_params(rng) for _ in range(2)]
