@@ -21,7 +21,8 @@ def player_totals(clean_players: DataFrame) -> DataFrame:
     aggs = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"player_total_{c}") for c in TOTALS]
     aggs.append(F.coalesce(F.sum("plus_minus"), F.lit(0.0)).alias("player_pm"))
     aggs += [F.avg(c).alias(f"{c}_players") for c in RATES]
-    aggs.append(F.count_distinct("player_id").alias("num_players"))
+    # clean rows are unique per (game, player), so counting ids counts distinct players
+    aggs.append(F.count("player_id").alias("num_players"))
     return clean_players.groupBy("game_id", "team_id").agg(*aggs)
 
 
@@ -69,7 +70,9 @@ def player_season_averages(clean_players: DataFrame) -> DataFrame:
     return clean_players.groupBy("league_id", "season", "season_type", "player_id").agg(
         F.max_by("player_name", F.struct("ingested_at", "game_id")).alias("player_name"),
         F.count("*").alias("gp"),
-        F.count_distinct("team_id").alias("teams"),
+        # a player's teams in one season are a handful: a set avoids the
+        # expand-and-regroup plan of a distinct count
+        F.size(F.collect_set("team_id")).cast("long").alias("teams"),
         *means,
         F.try_divide(F.sum("fgm").cast("double"), F.sum("fga").cast("double")).alias("_fg"),
         F.sum("fga").alias("_fga"),
