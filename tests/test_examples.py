@@ -59,9 +59,10 @@ def test_trailing_mean(spark):
 def test_home_advantage(spark):
     results = [(1, 0)] * 54 + [(0, 1)] * 46 + [(1, 0)]
     games = G.paired_games(clean_of(spark, [(1 + i // 5, "AAA", "BBB", 100 + h, 100 + a) for i, (h, a) in enumerate(results)]))
-    hca = by_date(W.home_advantage(games), "hca")
-    assert hca[99] == 100.0
-    assert hca[100] == pytest.approx(90.0)
+    for op in (W.home_advantage, W.home_advantage_by_rank):
+        hca = by_date(op(games), "hca")
+        assert hca[99] == 100.0
+        assert hca[100] == pytest.approx(90.0)
 
 
 @pytest.mark.parametrize("margins,expected", [

@@ -176,3 +176,36 @@ def adjusted_points_point_in_time(tg: DataFrame, n: int = 10, minimum: int = 3,
     d = F.when(F.count("_prev_allowed").over(frame) >= minimum, F.avg("_prev_allowed").over(frame))
     ratio = F.coalesce(d / F.col("_A"), F.lit(1.0))
     return t.withColumn("pts_opp_adj", F.col("pts") / ratio).drop("_prev_allowed", "_A")
+
+
+def home_advantage_by_rank(games: DataFrame, base: float = 100.0, n: int = 500, minimum: int = 100,
+                           expected_rate: float = 0.60) -> DataFrame:
+    """The same home advantage as `home_advantage`, without a league-wide partition.
+
+    With games ranked 1..N in league game order and W(k) the home wins among
+    the first k, the previous n games hold min(r - 1, n) games and
+    W(r - 1) - W(r - n - 1) wins. Ranks and prefix sums come from a table of
+    one row per (league, day) -- small, however many games a league has --
+    plus windows within each day; W(r - n - 1) is an equi-join on
+    (league, rank), which spreads a large league over many tasks.
+    """
+    hw = F.when(F.col("h.wl") == "W", 1).otherwise(0)
+    g = games.withColumn("_hw", hw)
+    daily = g.groupBy("league_id", "game_date").agg(F.count("*").alias("_n"), F.sum("_hw").alias("_w"))
+    before = Window.partitionBy("league_id").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.select(
+        "league_id", "game_date",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_w_before"),
+    )
+    in_day = Window.partitionBy("league_id", "game_date").orderBy("game_id")
+    ranked = g.join(daily, ["league_id", "game_date"]).withColumns({
+        "_r": F.col("_n_before") + F.row_number().over(in_day),
+        "_w_incl": F.col("_w_before") + F.sum("_hw").over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    back = ranked.select("league_id", (F.col("_r") + n + 1).alias("_r"), F.col("_w_incl").alias("_w_back"))
+    j = ranked.join(back, ["league_id", "_r"], "left")
+    count = F.least(F.col("_r") - 1, F.lit(n))
+    wins = (F.col("_w_incl") - F.col("_hw")) - F.coalesce(F.col("_w_back"), F.lit(0))
+    hca = F.when(count >= minimum, F.lit(base) * ((wins / count) / F.lit(expected_rate))).otherwise(F.lit(base))
+    return j.withColumn("hca", hca).drop("_hw", "_n_before", "_w_before", "_r", "_w_incl", "_w_back")

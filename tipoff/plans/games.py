@@ -84,7 +84,7 @@ def trailing_mean_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_advantage(spark: SparkSession, root: str) -> DataFrame:
-    return W.home_advantage(Store(spark, root).results).select("game_id", "league_id", "hca")
+    return W.home_advantage_by_rank(Store(spark, root).results).select("game_id", "league_id", "hca")
 
 
 def shock_index(spark: SparkSession, root: str) -> DataFrame:
