@@ -111,10 +111,18 @@ class Workbench:
         self.test_seasons = tuple(test_seasons)
         self.store = Store(spark, root, staged=True)
 
+    @cached_property
+    def sides(self) -> DataFrame:
+        """Smoothed team rows (point in time), shared by the matrix and the serving state."""
+        st = self.store
+        rows = MX.smoothed(MX.team_rows(st.team_games, st.clean, st.clean_players, st.teams, point_in_time=True))
+        return materialize(self.spark, rows, "team-form")
+
     @cached_property
     def matrix(self) -> DataFrame:
         st = self.store
-        m = MX.feature_matrix(st.games, st.team_games, st.clean, st.clean_players, st.teams, point_in_time=True)
+        m = MX.feature_matrix(st.games, st.team_games, st.clean, st.clean_players, st.teams,
+                              point_in_time=True, sides=self.sides)
         return materialize(self.spark, MO.split_and_weight(m, self.test_seasons), "feature-matrix")
 
     @cached_property
@@ -247,8 +255,7 @@ def team_state(wb: Workbench) -> DataFrame:
     """Per team: current rating and last game; latest pre-game features; honours."""
     st = wb.store
     board = E.current_ratings(E.elo_ratings(st.results))
-    sides = MX.smoothed(MX.team_rows(st.team_games, st.clean, st.clean_players, st.teams, point_in_time=True))
-    keyed = sides.join(st.team_games.select("game_id", "team_id", "league_id", "team", "game_date"), ["game_id", "team_id"])
+    keyed = wb.sides.join(st.team_games.select("game_id", "team_id", "league_id", "team", "game_date"), ["game_id", "team_id"])
     latest = keyed.groupBy("league_id", "team").agg(
         F.max_by(F.struct(*[c for c in MX.ROLLING + MX.HONOURS]), F.struct("game_date", "game_id")).alias("f")
     )
