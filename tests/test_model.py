@@ -120,3 +120,20 @@ def test_tuning_trials_are_seeded_and_scored(spark, bench):
     assert all(0.0 <= t.roc_auc <= 1.0 for t in trials)
     rng = random.Random(MO.SEED)
     assert [t.params for t in trials] == [MO.draw_params(rng) for _ in range(2)]
+
+
+def test_historical_mode_reads_same_season_honours(spark, data_dir):
+    """The default definitions flag the same season's champion; point-in-time mode the previous one."""
+    import os
+
+    from tipoff.operators import seasons as S
+    from tipoff.plans.store import Store
+
+    st = Store(spark, os.path.join(data_dir, "sf0.01"))
+    hist = MX.feature_matrix(st.games, st.team_games, st.clean, st.clean_players, st.teams, point_in_time=False)
+    assert len([c for c in hist.columns if c in MX.FEATURES]) == 209
+    champs = {(r["league_id"], r["season"], r["team"]) for r in S.season_champions(st.clean).collect()}
+    flagged = hist.where(F.col("is_defending_champion_home") == 1).join(
+        st.games.select("game_id", F.col("h.team").alias("home")), "game_id").collect()
+    assert all((r["league_id"], r["season"], r["home"]) in champs for r in flagged)
+    assert len(flagged) > 0 or not champs
