@@ -121,7 +121,8 @@ def test_ewm(spark, values, expected):
 
 
 def test_rivalry_division_rate(spark):
-    # division results 1, other, 0, 1, other, 0 (other = a game outside the division)
+    # division results 1, other, 0, 1, other, 0 (other = a game outside the division);
+    # the teams and their alignment are made up for the test
     teams = spark.createDataFrame(
         [(1, "AAA", "East", "D1"), (1, "BBB", "East", "D1"), (1, "CCC", "West", "D2")],
         "league_id long, team string, conference string, division string",
@@ -176,6 +177,7 @@ def test_possessions(spark):
 
 
 def test_player_rating_and_status(spark):
+    # made up for the test: three player-season averages
     df = spark.createDataFrame(
         [(1, "2024-25", 1, 1, 0, 25.0, 7.0, 8.0, 1.5, 0.5, 3.0, 0.5), (1, "2024-25", 2, 2, 14, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, None),
          (1, "2024-25", 3, 3, 15, None, None, None, None, None, None, 0.2)],
