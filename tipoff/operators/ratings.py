@@ -14,8 +14,7 @@ the number of teams, whatever a league's history length.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,33 +51,53 @@ def expected_score(r_home: float, r_away: float, hca: float) -> float:
     return 1.0 / (1.0 + 10.0 ** ((r_away - r_home - hca) / SCALE))
 
 
+def _slots(pdf: pd.DataFrame, index: dict, ratings: list) -> tuple:
+    """Integer rating slots for the home and away (league, team) of each row.
+
+    Keys are factorised per batch (vectorised); only the batch's distinct
+    teams touch the dict, and new teams start at the initial rating.
+    """
+    league = pdf["league_id"].astype(str).to_numpy(dtype=object)
+    keys = np.concatenate([league + "|" + pdf["home_team"].to_numpy(dtype=object),
+                           league + "|" + pdf["away_team"].to_numpy(dtype=object)])
+    codes, uniques = pd.factorize(keys)
+    slot_of = np.empty(len(uniques), dtype=np.int64)
+    for i, key in enumerate(uniques):
+        slot = index.get(key)
+        if slot is None:
+            slot = index[key] = len(ratings)
+            ratings.append(START_RATING)
+        slot_of[i] = slot
+    slots = slot_of[codes]
+    n = len(pdf)
+    return slots[:n].tolist(), slots[n:].tolist()
+
+
 def _rate(batches):
-    ratings: dict = {}
+    index: dict = {}
+    ratings: list = []
     for pdf in batches:
         n = len(pdf)
         if n == 0:
             continue
-        league = pdf["league_id"].to_numpy()
-        home = pdf["home_team"].to_numpy()
-        away = pdf["away_team"].to_numpy()
-        hca = pdf["hca"].to_numpy(dtype="float64")
-        win = pdf["home_win"].to_numpy(dtype="float64")
+        sh, sa = _slots(pdf, index, ratings)
+        hca = pdf["hca"].to_numpy(dtype="float64").tolist()
+        win = pdf["home_win"].to_numpy(dtype="float64").tolist()
         hp = pd.to_numeric(pdf["home_pts"]).to_numpy(dtype="float64")
         ap = pd.to_numeric(pdf["away_pts"]).to_numpy(dtype="float64")
+        scored = (~(np.isnan(hp) | np.isnan(ap))).tolist()
+        k_all = (BASE_K + np.minimum(np.abs(hp - ap) / MARGIN_K_DIVISOR, MARGIN_K_CAP)).tolist()
         pre_h, pre_a, post_h, post_a, exp = ([0.0] * n for _ in range(5))
         for i in range(n):
-            kh, ka = (league[i], home[i]), (league[i], away[i])
-            rh, ra = ratings.get(kh, START_RATING), ratings.get(ka, START_RATING)
-            e = expected_score(rh, ra, hca[i])
+            h, a = sh[i], sa[i]
+            rh, ra = ratings[h], ratings[a]
+            e = 1.0 / (1.0 + 10.0 ** ((ra - rh - hca[i]) / SCALE))
             pre_h[i], pre_a[i], exp[i] = rh, ra, e
-            if math.isnan(hp[i]) or math.isnan(ap[i]):
-                nh, na = rh, ra  # an unscored game changes nothing
-            else:
-                k = BASE_K + min(abs(hp[i] - ap[i]) / MARGIN_K_DIVISOR, MARGIN_K_CAP)
-                delta = k * (win[i] - e)
-                nh, na = rh + delta, ra - delta
-            ratings[kh], ratings[ka] = nh, na
-            post_h[i], post_a[i] = nh, na
+            if scored[i]:
+                delta = k_all[i] * (win[i] - e)
+                rh, ra = rh + delta, ra - delta  # an unscored game changes nothing
+            ratings[h], ratings[a] = rh, ra
+            post_h[i], post_a[i] = rh, ra
         out = pdf[["game_id", "league_id", "game_date", "season", "home_team", "away_team",
                    "home_win", "home_pts", "away_pts", "hca"]].copy()
         out["elo_home_pre"], out["elo_away_pre"] = pre_h, pre_a

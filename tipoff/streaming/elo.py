@@ -30,37 +30,64 @@ from ..sources import logstore as LS
 HISTORY_WINDOW, HISTORY_MINIMUM, BASE_HCA, EXPECTED_HOME_RATE = 500, 100, 100.0, 0.60
 
 HISTORY = T.StructType([f for f in E.ELO_SCHEMA.fields])
-SEED = "seed"
+
+
+class _Recent:
+    """The last results of a league with their running sum."""
+
+    def __init__(self):
+        self.values: deque = deque()
+        self.total = 0
+
+    def add(self, v: int) -> None:
+        if len(self.values) == HISTORY_WINDOW:
+            self.total -= self.values.popleft()
+        self.values.append(v)
+        self.total += v
+
+    def hca(self) -> float:
+        n = len(self.values)
+        return BASE_HCA * ((self.total / n) / EXPECTED_HOME_RATE) if n >= HISTORY_MINIMUM else BASE_HCA
 
 
 def _replay(batches):
     ratings: dict = {}
     results: dict = {}
     for pdf in batches:
+        kind = pdf["kind"].tolist()
+        league = pdf["league_id"].tolist()
+        home, away = pdf["home_team"].tolist(), pdf["away_team"].tolist()
+        seed = pdf["elo_home_post"].tolist()
+        win = pdf["home_win"].tolist()
+        hp = pd.to_numeric(pdf["home_pts"]).to_numpy(dtype="float64").tolist()
+        ap = pd.to_numeric(pdf["away_pts"]).to_numpy(dtype="float64").tolist()
+        gid, dates, seasons = pdf["game_id"].tolist(), pdf["game_date"].tolist(), pdf["season"].tolist()
         out_rows = []
-        for r in pdf.itertuples(index=False):
-            league = r.league_id
-            hist = results.setdefault(league, deque(maxlen=HISTORY_WINDOW))
-            if r.kind == 0:
-                ratings[(league, r.home_team)] = r.elo_home_post
+        for i in range(len(kind)):
+            lg = league[i]
+            hist = results.get(lg)
+            if hist is None:
+                hist = results[lg] = _Recent()
+            if kind[i] == 0:
+                ratings[(lg, home[i])] = seed[i]
                 continue
-            if r.kind == 1:
-                hist.append(r.home_win)
+            if kind[i] == 1:
+                hist.add(int(win[i]))
                 continue
-            hca = BASE_HCA * ((sum(hist) / len(hist)) / EXPECTED_HOME_RATE) if len(hist) >= HISTORY_MINIMUM else BASE_HCA
-            kh, ka = (league, r.home_team), (league, r.away_team)
+            hca = hist.hca()
+            kh, ka = (lg, home[i]), (lg, away[i])
             rh, ra = ratings.get(kh, E.START_RATING), ratings.get(ka, E.START_RATING)
             e = E.expected_score(rh, ra, hca)
-            if pd.isna(r.home_pts) or pd.isna(r.away_pts):
-                nh, na = rh, ra
-            else:
-                k = E.BASE_K + min(abs(r.home_pts - r.away_pts) / E.MARGIN_K_DIVISOR, E.MARGIN_K_CAP)
-                delta = k * (r.home_win - e)
+            nh, na = rh, ra
+            if hp[i] == hp[i] and ap[i] == ap[i]:
+                k = E.BASE_K + min(abs(hp[i] - ap[i]) / E.MARGIN_K_DIVISOR, E.MARGIN_K_CAP)
+                delta = k * (win[i] - e)
                 nh, na = rh + delta, ra - delta
             ratings[kh], ratings[ka] = nh, na
-            hist.append(r.home_win)
-            out_rows.append((r.game_id, league, r.game_date, r.season, r.home_team, r.away_team, int(r.home_win),
-                             r.home_pts, r.away_pts, hca, rh, ra, nh, na, e))
+            hist.add(int(win[i]))
+            out_rows.append((gid[i], lg, dates[i], seasons[i], home[i], away[i], int(win[i]),
+                             None if hp[i] != hp[i] else int(hp[i]), None if ap[i] != ap[i] else int(ap[i]),
+                             hca, rh, ra, nh, na, e))
         if out_rows:
             out = pd.DataFrame(out_rows, columns=HISTORY.fieldNames())
             out["home_pts"] = out["home_pts"].astype("Int32")
