@@ -232,3 +232,12 @@ def test_default_fixture_date_is_the_utc_date(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.date(2026, 1, 10)
+
+
+def test_align_features_derives_differences_and_zero_fills(spark):
+    from tipoff.plans.model import align_to
+
+    df = spark.createDataFrame([(7, 5.0, 2.0, 1.5)], "request_id long, x_home double, x_away double, y double")
+    out = align_to(df, ["x_diff", "y", "z_home", "x_home"]).first()
+    assert list(out.asDict()) == ["request_id", "x_diff", "y", "z_home", "x_home"]
+    assert (out["x_diff"], out["y"], out["z_home"], out["x_home"]) == (3.0, 1.5, 0.0, 5.0)
