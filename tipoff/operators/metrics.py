@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 CONFIDENCE = 0.62
 
 
@@ -46,6 +48,10 @@ def roc_auc(scored: DataFrame, keys: list[str], label: str = "label", p: str = "
         F.sum(F.col(label)).cast("double").alias("_pos"),
         F.sum(1 - F.col(label)).cast("double").alias("_neg"),
     ).withColumn("_b", bucket)
+    # both branches below read the distinct scores; checkpointing them (in the
+    # shared work folder) keeps the scoring plan from running twice
+    work_dir(scored.sparkSession)
+    by_score = by_score.checkpoint(eager=True)
     per_bucket = by_score.groupBy(*keys, "_b").agg(F.sum("_neg").alias("_bneg"))
     below_bucket = per_bucket.withColumn(
         "_neg_before", F.coalesce(
