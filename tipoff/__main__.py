@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import os
 
 MODULES = ["games", "people", "ratings", "form", "landing", "streams", "model"]
 
@@ -37,7 +38,8 @@ def main() -> None:
     from tipoff.session import SESSION_DEFAULTS, local_session
 
     if args.master:
-        spark = local_session(cores=int(args.master.strip("local[]") or 8))
+        cores = args.master.strip("local[]")
+        spark = local_session(cores=int(cores) if cores.isdigit() else (os.cpu_count() or 8))
     else:
         builder = SparkSession.builder.appName(f"tipoff-{args.job}")
         for key, value in SESSION_DEFAULTS.items():
