@@ -44,6 +44,9 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            # a folder named in the session settings also serves checkpoint()
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="tipoff-")
     sc.setCheckpointDir(local)
