@@ -47,3 +47,21 @@ def test_union_filter_and_coerce(spark, odd_dir):
     df = spark.createDataFrame([("12",), ("x",), (None,), ("3.5",)], "v string")
     assert [r["v"] for r in FI.coerce_numeric(df, ["v"]).collect()] == [12.0, 0.0, 0.0, 3.5]
     assert os.path.isdir(odd_dir)
+
+
+def _scans(plan):
+    if plan.nodeName().startswith("Scan"):
+        yield plan
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _scans(children.apply(i))
+
+
+def test_equality_filters_reach_the_scan(spark, odd_dir):
+    logs = read_table(spark, odd_dir, "team_logs")
+    df = FI.filter_logs(logs, season="2025-26", season_type="RS", team="AAA")
+    scans = list(_scans(df._jdf.queryExecution().sparkPlan()))
+    assert len(scans) == 1
+    filters = scans[0].dataFilters().toString()
+    for value in ("2025-26", "RS", "AAA"):
+        assert value in filters
