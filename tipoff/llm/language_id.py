@@ -96,7 +96,7 @@ def _pieces(text: str) -> list[str]:
     return [text, *(" ".join(words[i : i + n]) for i, n in ((0, 1), (1, 2), (3, 4), (7, 10)) if len(words) > i)]
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 1500, seed: int = 7) -> LanguageModel:
+def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 800, seed: int = 7) -> LanguageModel:
     """Fits the classifiers on about `sample` labelled rows in all (twice as many at most), spread over the languages.
 
     The sample is drawn by a hash of the text, so it is the same on every run.

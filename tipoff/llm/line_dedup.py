@@ -5,7 +5,7 @@ the set's minima under several orders are its MinHash signature. Lines that
 agree in two neighbouring minima share a bucket. In each bucket every line is
 paired with the bucket's least and greatest, so a bucket of any size gives two
 pairs a line; other buckets mix the lines otherwise. Pairs are verified by the
-Jaccard index of all their character shingles and joined to components, and
+exact Jaccard index of their shingles and joined to components, and
 the first line of each component stays.
 """
 
@@ -23,25 +23,25 @@ _ORDERS = [(i * 0x9E3779B97F4A7C15) & (1 << 63) - 1 for i in range(1, 9)]
 _BANDS = [(0, 1), (2, 3), (4, 5), (6, 7), (1, 2), (5, 6)]
 
 
-def _bands(line: Column) -> Column:
-    """Bucket keys of a line: five characters from the start of each word, hashed."""
-    shingles = F.regexp_extract_all(line, F.lit(r"(?<![^ ])(?=([^ ].{0,4}))"), F.lit(1))
+def _shingles(line: Column) -> Column:
+    """Hashes of a line's shingles: eight characters from the start of each word, so each covers a word and what follows it."""
+    return F.transform(F.regexp_extract_all(line, F.lit(r"(?<![^ ])(?=([^ ].{0,7}))"), F.lit(1)), lambda s: F.xxhash64(s))
+
+
+def _bands(shingles: Column) -> Column:
+    """Bucket keys of a line."""
     least = lambda h, order: F.array_min(F.transform(h, lambda x: x.bitwiseXOR(F.lit(order))))
     minima = lambda h: F.array(*[least(h, order) for order in _ORDERS])
     keys = lambda s: F.array(*[F.xxhash64(s[a], s[b], F.lit(a)) for a, b in _BANDS])
-    return let(let(F.transform(shingles, lambda s: F.xxhash64(s)), minima), keys)
-
-
-def _shingles(line: Column, size: int) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
+    return let(let(shingles, minima), keys)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75, least_chars: int = 30, size: int = 5,
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75, least_chars: int = 30,
 ) -> DataFrame:
     """`docs` without repeated lines, and n_removed, how many each lost (replaced if there).
 
-    Of the lines whose shingles of `size` characters have a Jaccard index of
+    Of the lines whose shingles have a Jaccard index of
     `similarity` or more, directly or through others, the one in the smallest
     document id stays, and there the first. Lines shorter than `least_chars`
     always stay: they repeat by chance. Null and empty texts stay as they are.
@@ -50,7 +50,7 @@ def remove_repeated_lines(
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
     rows = rows.where(F.length("line") >= least_chars).withColumn("h", F.xxhash64("line"))
-    lines = stage(spark, rows.withColumn("bands", _bands(F.col("line"))).drop("line"), "lines")
+    lines = stage(spark, rows.withColumn("bands", _bands(_shingles(F.col("line")))).drop("line"), "lines")
 
     # equal lines have equal hashes: a bucket of copies alone has one least and greatest
     members = lines.select(F.explode("bands").alias("key"), "h")
@@ -58,11 +58,10 @@ def remove_repeated_lines(
     pairs = members.join(buckets, "key").select("h", F.explode(F.array("low", "high")).alias("other")).where("h != other")
     pairs = stage(spark, pairs.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct(), "line-pairs")
     needed = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
-    sets = rows.select("h", "line").join(needed, "h").dropDuplicates(["h"]).select("h", _shingles(F.col("line"), size).alias("s"))
-    sets = stage(spark, sets, "line-sets")
+    found = rows.select("h", "line").join(needed, "h").dropDuplicates(["h"])
+    sets = stage(spark, found.select("h", F.array_distinct(_shingles(F.col("line"))).alias("s")), "line-sets")
     side = lambda h, s: sets.select(F.col("h").alias(h), F.col("s").alias(s))
-    both = F.size(F.array_intersect("x", "y"))
-    alike = let(both, lambda n: n >= similarity * (F.size("x") + F.size("y") - n))
+    alike = let(F.size(F.array_intersect("x", "y")), lambda n: n >= similarity * (F.size("x") + F.size("y") - n))
     links = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(alike).select("a", "b")
 
     groups = components(links).withColumnRenamed("node", "h")
