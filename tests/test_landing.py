@@ -82,3 +82,26 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir):
     b = sorted(map(tuple, LS.read_store(spark, two, LS.TEAM_KIND).collect()), key=str)
     assert a == b
     assert len(a) == valid.select("game_id", "team_id").distinct().count()
+
+
+def test_two_landings_of_a_season_both_stay(spark, odd_dir):
+    raw = spark.read.parquet(os.path.join(odd_dir, "team_logs.parquet")).where("season = '2024-25' and game_id is not null")
+    store, quarantine = fresh_path(spark, "two"), fresh_path(spark, "q")
+    regular, playoffs = raw.where("season_type = 'RS'"), raw.where("season_type = 'PO'")
+    landed = [LS.ingest_logs(part, LS.TEAM_KIND, store, quarantine).landed for part in (regular, playoffs, regular)]
+    assert landed[0] > 0 and landed[1] > 0
+    assert LS.read_store(spark, store, LS.TEAM_KIND).count() == landed[0] + landed[1]
+
+
+def test_correction_moves_a_row_to_another_season(spark, odd_dir):
+    valid = LS.validate(spark.read.parquet(os.path.join(odd_dir, "team_logs.parquet")), LS.TEAM_KIND)
+    valid = LS.latest_per_key(valid.where("reject_reason is null").drop("reject_reason"), LS.TEAM_KIND.key).cache()
+    store = fresh_path(spark, "moved")
+    LS.merge_into_store(spark, valid, LS.TEAM_KIND, store)
+    row = valid.where("season = '2024-25'").orderBy("game_id", "team_id").limit(1)
+    corrected = row.withColumns({"season": F.lit("2025-26"), "ingested_at": F.col("ingested_at") + F.expr("interval 400 days")})
+    LS.merge_into_store(spark, corrected, LS.TEAM_KIND, store)
+    key = row.select("game_id", "team_id").first()
+    after = LS.read_store(spark, store, LS.TEAM_KIND)
+    assert [r["season"] for r in after.where((F.col("game_id") == key[0]) & (F.col("team_id") == key[1])).collect()] == ["2025-26"]
+    assert after.count() == valid.count()

@@ -1,15 +1,15 @@
 """The log store: typed, season-partitioned Parquet with idempotent landing and merge.
 
 Landing (`ingest_logs`) validates raw rows, quarantines rejects with a
-reason, and writes the valid rows partitioned by season. Partitions are
-written with dynamic partition overwrite, so a rerun or a resumed run
-rewrites the partitions it touches instead of appending to them: no
-partition is ever landed twice.
+reason, and writes the valid rows partitioned by season and landing. A landing
+is named by a checksum of its rows unless the caller names it, and partitions
+are written with dynamic partition overwrite: a rerun replaces its own rows and
+leaves every other landing of the season as it is.
 
 Merging (`merge_into_store`) keeps, per key, the row with the greatest
 `ingested_at`. Taking a maximum is associative and idempotent, so the final
 store does not depend on batch boundaries or on replays. Only the season
-partitions a batch touches are read and rewritten.
+partitions a batch touches are rewritten.
 """
 
 from __future__ import annotations
@@ -72,11 +72,11 @@ def validate(raw: DataFrame, kind: LogKind) -> DataFrame:
     )
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
+def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
+        .partitionBy("season", *by)
         .parquet(path)
     )
 
@@ -94,23 +94,26 @@ class IngestReport:
     per_type: dict
 
 
-def ingest_logs(raw: DataFrame, kind: LogKind, store_path: str, quarantine_path: str) -> IngestReport:
+def ingest_logs(raw: DataFrame, kind: LogKind, store_path: str, quarantine_path: str, landing: str | None = None) -> IngestReport:
     """Land raw rows: valid ones into the store, rejects with a reason into quarantine.
 
-    Writes nothing when the input is empty. Returns landed counts per season
+    `landing` names this delivery; landing under the same name again replaces
+    it. Writes nothing when the input is empty. Returns landed counts per season
     type and in total (one small aggregate, computed from the validated rows).
     """
     checked = validate(raw, kind)
-    counts = {
-        (r["season_type"], r["ok"]): r["n"]
-        for r in checked.groupBy("season_type", F.col("reject_reason").isNull().alias("ok")).count().withColumnRenamed("count", "n").collect()
-    }
+    checksum = F.sum(F.xxhash64(*kind.raw.fieldNames()).cast("decimal(38,0)"))
+    groups = checked.groupBy("season_type", F.col("reject_reason").isNull().alias("ok")).agg(F.count("*").alias("n"), checksum.alias("sum")).collect()
+    counts = {(r["season_type"], r["ok"]): r["n"] for r in groups}
+    landing = landing or f"{sum(int(r['sum']) for r in groups) % 2**64:016x}"
     landed = sum(n for (_, ok), n in counts.items() if ok)
     rejected = sum(n for (_, ok), n in counts.items() if not ok)
     if landed:
-        _write_partitions(checked.where(F.col("reject_reason").isNull()).drop("reject_reason"), store_path)
+        valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
+        _write_partitions(valid.withColumn("landing", F.lit(f"landing-{landing}")), store_path, "landing")
     if rejected:
-        checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        rejects = checked.where(F.col("reject_reason").isNotNull()).withColumn("landing", F.lit(f"landing-{landing}"))
+        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing").parquet(quarantine_path)
     per_type = {t: n for (t, ok), n in counts.items() if ok}
     return IngestReport(landed, rejected, per_type)
 
@@ -123,7 +126,8 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
 def merge_into_store(spark: SparkSession, batch: DataFrame, kind: LogKind, store_path: str) -> int:
     """Merge a batch of store-typed rows; each key keeps its latest landing.
 
-    Only the batch's seasons are read and rewritten. The merged partitions are
+    Only the batch's seasons and those that hold older rows of its keys are
+    rewritten; each must keep a row, as an emptied partition is not cleared. The merged partitions are
     staged in the shared work folder first, because Spark cannot overwrite a
     path it is reading. Returns the number of seasons rewritten.
     """
@@ -135,6 +139,9 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, kind: LogKind, store
         # nothing to merge with: the batch's latest rows are the store
         _write_partitions(latest_per_key(batch, kind.key), store_path)
         return len(seasons)
+    # a correction may move a row to another season: the season that holds the old row is rewritten too
+    held = read_store(spark, store_path, kind).join(batch.select(*kind.key).distinct(), list(kind.key), "left_semi")
+    seasons = sorted({*seasons, *(r["season"] for r in held.select("season").distinct().collect())})
     existing = read_store(spark, store_path, kind).where(F.col("season").isin(seasons))
     merged = latest_per_key(existing.unionByName(batch), kind.key)
     staging = fresh_path(spark, f"{kind.name}-merge")
