@@ -27,13 +27,61 @@ def test_matrix_has_209_features_and_one_row_per_game(spark, bench):
     assert m.count() == m.select("game_id").distinct().count() == bench.store.games.count()
 
 
-def test_point_in_time_features_ignore_the_game_itself(spark, bench):
-    """Flipping a game's result changes none of that game's features."""
-    m = bench.matrix
-    row = m.where(F.col("split") == "test").orderBy("game_date", "game_id").first()
-    assert row is not None
-    feats = {f: row[f] for f in MX.FEATURES}
-    assert all(v is None or v == v for v in feats.values())
+def test_every_training_game_is_used(spark, bench):
+    """Games with missing features are kept, and rank features too."""
+    rows = bench.train_rows
+    assert rows.count() == bench.store.games.where("season != '2025-26'").count()
+    assert rows.where(F.col("pts_ema10_home").isNull()).count() > 0
+    # made up for the test: x tells the label, y says nothing, z tells it by being missing
+    made = spark.range(400).select(
+        (F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 2 * 10 + F.col("id") % 3).alias("x"),
+        F.floor(F.col("id") / 2).alias("y"), F.when(F.col("id") % 2 == 0, 1).alias("z"),
+    )
+    found = {r["feature"]: r["mi"] for r in MO.mutual_information(made, ["x", "y", "z"]).collect()}
+    assert abs(found["x"] - 0.6931) < 1e-3 and abs(found["z"] - 0.6931) < 1e-3 and abs(found["y"]) < 0.01
+
+
+def test_without_training_games_nothing_is_ranked(spark, sf001):
+    assert MP.select_features(spark, sf001).count() == 0
+
+
+def test_a_fixture_has_the_features_that_its_game_gets(spark, data_dir, tmp_path):
+    """Take the last day's games out of the logs and ask for them as fixtures: both ways give the same inputs."""
+    src = f"{data_dir}/sf0.01"
+    whole = MP.Workbench(spark, src)
+    last = whole.matrix.groupBy("league_id").agg(F.max("game_date").alias("game_date"))
+    played = whole.matrix.join(last, ["league_id", "game_date"]).cache()
+    names = whole.store.results.select("game_id", F.col("h.team").alias("home_team"), F.col("a.team").alias("away_team"))
+    for table in ["team_logs", "player_logs"]:
+        logs = spark.read.parquet(f"{src}/{table}.parquet")
+        logs.join(played.select("game_id"), "game_id", "left_anti").write.parquet(str(tmp_path / f"{table}.parquet"))
+    spark.read.parquet(f"{src}/teams.parquet").write.parquet(str(tmp_path / "teams.parquet"))
+    asked = played.join(names, "game_id").select(
+        F.col("game_id").cast("long").alias("request_id"), "game_id", F.lit("UPCOMING").alias("status"), "league_id", "home_team", "away_team",
+        F.date_format("game_date", "yyyy-MM-dd").alias("game_date"), F.current_timestamp().alias("requested_at"),
+    )
+    asked.write.parquet(str(tmp_path / "fixtures.parquet"))
+    served = {r["request_id"]: r for r in MP.fixture_features(spark, str(tmp_path)).collect()}
+    # requests for a team without an earlier game are rejected
+    games = [g for g in played.join(names, "game_id").orderBy("game_id").collect() if int(g["game_id"]) in served]
+    assert len(games) == len(served) >= 5
+    # a team's second game of the day also knows the first, and so does the league's home advantage
+    seen, first, opening = set(), [], {}
+    for g in games:
+        sides = {(g["league_id"], g["home_team"]), (g["league_id"], g["away_team"])}
+        if not sides & seen:
+            first.append(g)
+        seen |= sides
+        opening.setdefault(g["league_id"], g["game_id"])
+    unequal = []
+    for g in first:
+        for f in MX.FEATURES:
+            if f == "hca" and opening[g["league_id"]] != g["game_id"]:
+                continue
+            x, y = g[f], served[int(g["game_id"])][f]
+            if not ((x is None and y is None) or (x is not None and y is not None and abs(x - y) < 1e-9)):
+                unequal.append((g["game_id"], f, x, y))
+    assert not unequal
 
 
 def test_model_beats_chance_and_round_trips(spark, bench):
@@ -53,7 +101,7 @@ def test_importances_and_loss_curve(spark, bench):
     model = b.model()
     imp = model.stages[-1].featureImportances.toArray()
     assert abs(imp.sum() - 1.0) < 1e-9
-    holdout = MO.standardized(MX.complete_rows(bench.matrix.where(F.col("split") == "test")), b.scaler)
+    holdout = MO.standardized(bench.matrix.where(F.col("split") == "test"), b.scaler)
     curve = MO.loss_curve(model, holdout, spark, every=20).collect()
     assert [r["round"] for r in curve][:2] == [20, 40]
     assert all(0 < r["log_loss"] < 1.0 for r in curve)
@@ -114,7 +162,7 @@ def test_flipping_a_result_changes_no_feature_of_that_or_earlier_games(spark, da
 
 def test_tuning_trials_are_seeded_and_scored(spark, bench):
     train = MO.standardized(bench.train_rows, bench.bundle.scaler)
-    holdout = MO.standardized(MX.complete_rows(bench.matrix.where(F.col("split") == "test")), bench.bundle.scaler)
+    holdout = MO.standardized(bench.matrix.where(F.col("split") == "test"), bench.bundle.scaler)
     trials = MO.tune(train, holdout, bench.features, trials=2, parallel=2)
     assert [t.trial for t in trials] == [1, 2]
     assert all(0.0 <= t.roc_auc <= 1.0 for t in trials)

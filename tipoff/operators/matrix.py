@@ -153,8 +153,3 @@ def feature_matrix(games: DataFrame, tg: DataFrame, clean: DataFrame, clean_play
         + [(F.col(f"H.{c}") - F.col(f"A.{c}")).cast("double").alias(f"{c}_diff") for c in ROLLING]
     )
     return j.select("game_id", "league_id", "season", "game_date", "label", *game_cols, *side_cols)
-
-
-def complete_rows(matrix: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Rows with every feature present: the training rows."""
-    return matrix.dropna(subset=features)

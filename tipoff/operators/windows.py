@@ -79,6 +79,30 @@ def head_to_head(games: DataFrame, n: int = 20, minimum: int = 3) -> DataFrame:
     }).drop("_lo", "_hi", "_lo_won")
 
 
+def latest_head_to_head(games: DataFrame, n: int = 20, minimum: int = 3) -> DataFrame:
+    """`head_to_head` as the next meeting would see it: one row for each (league_id, home_team, away_team) that met."""
+    sides = games.select("league_id", "game_date", "game_id", F.inline(F.array(
+        F.struct(F.col("h.team").alias("home_team"), F.col("a.team").alias("away_team"), F.col("h.wl").eqNullSafe("W").alias("won")),
+        F.struct(F.col("a.team").alias("home_team"), F.col("h.team").alias("away_team"), (~F.col("h.wl").eqNullSafe("W")).alias("won")),
+    )))
+    pair = ["league_id", "home_team", "away_team"]
+    newest = Window.partitionBy(*pair).orderBy(F.col("game_date").desc(), F.col("game_id").desc())
+    last = sides.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= n)
+    rate = F.when(F.count("*") >= minimum, F.count_if("won") / F.count("*")).otherwise(F.lit(0.5))
+    return last.groupBy(*pair).agg(rate.alias("h2h_home_win_rate"))
+
+
+def latest_home_advantage(games: DataFrame, base: float = 100.0, n: int = 500, minimum: int = 100,
+                          expected_rate: float = 0.60) -> DataFrame:
+    """`home_advantage` as the league's next game would see it: one row for each league."""
+    newest = Window.partitionBy("league_id").orderBy(F.col("game_date").desc(), F.col("game_id").desc())
+    last = games.select("league_id", "game_date", "game_id", F.col("h.wl").alias("_wl"))
+    last = last.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= n)
+    rate = F.count_if(F.col("_wl") == "W") / F.count("*")
+    hca = F.when(F.count("*") >= minimum, F.lit(base) * (rate / F.lit(expected_rate))).otherwise(F.lit(base))
+    return last.groupBy("league_id").agg(hca.alias("hca"))
+
+
 def schedule_fatigue(tg: DataFrame, days: int = 7, rest_cap: int = 10, opener_rest: int = 3) -> DataFrame:
     """games_7d, is_back_to_back (across seasons) and rest_days (within the season)."""
     by_day = Window.partitionBy(*TEAM).orderBy(F.unix_date("game_date")).rangeBetween(-days, -1)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as FE
@@ -26,13 +26,15 @@ from ..operators import matrix as MX
 from ..operators import model as MO
 from ..operators import ratings as E
 from ..operators import serving as V
+from ..operators import windows as W
 from ..session import fresh_path, path_exists
 from ..sources.tables import require_columns
 from .store import Store
 
 BUNDLE_VERSION = "1"
 SELECTED = 55
-SAMPLE_ROWS = 5000
+#: Elo's win probability for the home side, offered to the model beside the features.
+EXPECTED = "elo_expected"
 CONFIDENCE = 0.62
 REQUIRED_INPUTS = {
     "team_logs": ["game_id", "league_id", "season", "season_type", "team_id", "team", "game_date", "matchup", "wl",
@@ -92,14 +94,18 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     return Bundle(path, meta["kind"], meta["features"], scaler, meta["metrics"], meta["params"], meta["threshold"])
 
 
+def expected_home() -> Column:
+    """The home side's chance to win by both ratings and the home advantage."""
+    diff = F.col("elo_home") - F.col("elo_away") + F.col("hca")
+    return F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), -diff / F.lit(E.SCALE)))
+
+
 def score_with(bundle: Bundle, rows: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """Home-win probability `p` for rows holding the bundle's features (or Elo columns)."""
     if bundle.kind == "gbt":
         model = model or bundle.model()
         return MO.score(model, MO.standardized(rows, {f: bundle.scaler[f] for f in bundle.features}))
-    diff = F.col("elo_home") - F.col("elo_away") + F.col("hca")
-    p = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), -diff / F.lit(400.0)))
-    return rows.withColumn("p", p).withColumn("predicted", F.when(F.col("p") >= 0.5, 1).otherwise(0))
+    return rows.withColumn("p", expected_home()).withColumn("predicted", F.when(F.col("p") >= 0.5, 1).otherwise(0))
 
 
 class Workbench:
@@ -113,9 +119,10 @@ class Workbench:
 
     @cached_property
     def sides(self) -> DataFrame:
-        """Smoothed team rows (point in time), shared by the matrix and the serving state."""
+        """Smoothed team rows (point in time) of all games and each team's next one, for the matrix and the serving state."""
         st = self.store
-        rows = MX.smoothed(MX.team_rows(st.team_games, st.clean, st.clean_players, st.teams, point_in_time=True))
+        games = st.team_games.unionByName(next_games(st.team_games), allowMissingColumns=True)
+        rows = MX.smoothed(MX.team_rows(games, st.clean, st.clean_players, st.teams, point_in_time=True))
         return materialize(self.spark, rows, "team-form")
 
     @cached_property
@@ -123,11 +130,13 @@ class Workbench:
         st = self.store
         m = MX.feature_matrix(st.games, st.team_games, st.clean, st.clean_players, st.teams,
                               point_in_time=True, sides=self.sides)
+        m = m.withColumn(EXPECTED, expected_home())
         return materialize(self.spark, MO.split_and_weight(m, self.test_seasons), "feature-matrix")
 
     @cached_property
     def train_rows(self) -> DataFrame:
-        return MX.complete_rows(self.matrix.where(F.col("split") == "train"))
+        """Every game of the training seasons; missing features count as the mean when a model is fitted."""
+        return self.matrix.where(F.col("split") == "train")
 
     @cached_property
     def has_training(self) -> bool:
@@ -135,9 +144,8 @@ class Workbench:
 
     @cached_property
     def selected(self) -> DataFrame:
-        """Top features by mutual information on a seeded sample of training rows."""
-        sample = self.train_rows.join(FE.sample_games(self.train_rows, SAMPLE_ROWS).select("game_id"), "game_id", "left_semi")
-        return MO.select_features(sample, MX.FEATURES, SELECTED).cache()
+        """Top features by mutual information over the training rows; none without such rows."""
+        return MO.select_features(self.train_rows, [*MX.FEATURES, EXPECTED], SELECTED).cache()
 
     @cached_property
     def features(self) -> list:
@@ -187,11 +195,8 @@ def score_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 55 features with the highest mutual information with the home-win label."""
-    wb = Workbench(spark, root)
-    rows = wb.train_rows if wb.has_training else MX.complete_rows(wb.matrix)
-    sample = rows.join(FE.sample_games(rows, SAMPLE_ROWS).select("game_id"), "game_id", "left_semi")
-    return MO.select_features(sample, MX.FEATURES, SELECTED)
+    """The 55 features with the highest mutual information with the home-win label; no rows without training games."""
+    return Workbench(spark, root).selected
 
 
 def tune_win_model(spark: SparkSession, root: str, trials: int = 40) -> DataFrame:
@@ -230,7 +235,7 @@ def loss_curve(spark: SparkSession, root: str) -> DataFrame:
     b = wb.bundle
     if b.kind != "gbt":
         return spark.createDataFrame([], "round int, log_loss double")
-    holdout = MO.standardized(MX.complete_rows(wb.matrix.where(F.col("split") == "test")), b.scaler)
+    holdout = MO.standardized(wb.matrix.where(F.col("split") == "test"), b.scaler)
     return MO.loss_curve(b.model(), holdout, spark)
 
 
@@ -251,21 +256,40 @@ def model_bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- serving ---
 
-def team_state(wb: Workbench) -> DataFrame:
-    """Per team: current rating and last game; latest pre-game features; honours."""
-    st = wb.store
-    board = E.current_ratings(E.elo_ratings(st.results))
-    keyed = wb.sides.join(st.team_games.select("game_id", "team_id", "league_id", "team", "game_date"), ["game_id", "team_id"])
-    latest = keyed.groupBy("league_id", "team").agg(
-        F.max_by(F.struct(*[c for c in MX.ROLLING + MX.HONOURS]), F.struct("game_date", "game_id")).alias("f")
+def next_games(tg: DataFrame) -> DataFrame:
+    """One unplayed game for each team, the day after its last one and in the same season.
+
+    The feature code of training runs over it as over any other game, so what
+    it finds there is the team's state after all games played.
+    """
+    last = tg.groupBy("league_id", "team").agg(
+        F.max_by(F.struct("season", "season_type", "team_id", "game_date"), F.struct("game_date", "game_id")).alias("l")
     )
-    return board.join(latest, ["league_id", "team"], "left").select(
-        "league_id", "team", "rating", "games", "last_game_date", "f.*"
+    return last.select(
+        F.concat_ws("|", F.lit("next"), "league_id", "team").alias("game_id"), "league_id", "l.season", "l.season_type",
+        F.date_add("l.game_date", 1).alias("game_date"), "l.team_id", "team", F.lit(0).alias("is_home"),
     )
 
 
+def team_state(wb: Workbench) -> DataFrame:
+    """Per team: rating, last game and the features that its next game starts from.
+
+    `recent_dates` holds the dates of the games in the week up to the last one.
+    """
+    tg = wb.store.team_games
+    board = E.current_ratings(E.elo_ratings(wb.store.results)).select("league_id", "team", "rating", "games", "last_game_date")
+    coming = wb.sides.join(next_games(tg).select("game_id", "team_id", "league_id", "team"), ["game_id", "team_id"])
+    state = board.join(coming.select("league_id", "team", *MX.ROLLING, *MX.HONOURS), ["league_id", "team"], "left")
+    days = tg.select("league_id", "team", "game_date").join(board.select("league_id", "team", "last_game_date"), ["league_id", "team"])
+    week = days.where(F.datediff("last_game_date", "game_date") <= 7).groupBy("league_id", "team").agg(
+        F.sort_array(F.collect_list("game_date")).alias("recent_dates")
+    )
+    return state.join(week, ["league_id", "team"], "left").join(W.latest_home_advantage(wb.store.results), "league_id", "left")
+
+
 def write_serving_state(spark: SparkSession, wb: Workbench, path: str) -> None:
     team_state(wb).write.mode("overwrite").parquet(f"{path}/team_state")
+    W.latest_head_to_head(wb.store.results).write.mode("overwrite").parquet(f"{path}/pair_state")
     V.last_games(wb.store.team_games).select(
         "league_id", "team", "recency", "game_id", "game_date", "pts", "pts_opp", "margin"
     ).write.mode("overwrite").parquet(f"{path}/last_games")
@@ -279,36 +303,41 @@ def serving_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{path}/team_state")
 
 
-def fixture_rows(spark: SparkSession, wb: Workbench, state: DataFrame) -> DataFrame:
-    """Accepted requests with both sides' state as model inputs (serving defaults applied)."""
+def fixture_rows(spark: SparkSession, wb: Workbench, path: str) -> DataFrame:
+    """Accepted requests with both sides' saved state as model inputs.
+
+    Rest and schedule load follow from the requested date, all else from the
+    games played. A pair that never met counts as even.
+    """
     st = wb.store
+    state, pairs = spark.read.parquet(f"{path}/team_state"), spark.read.parquet(f"{path}/pair_state")
     validated = X.validate_fixtures(st.table("fixtures"), st.team_logs).where("accepted")
-    rest = X.fixture_rest(st.table("fixtures"), st.team_logs)
-    feats = [c for c in MX.ROLLING if c != "rest_days"] + MX.HONOURS
+    by_date = ["rest_days", "games_7d", "is_back_to_back"]
+    feats = [c for c in MX.ROLLING if c not in by_date] + MX.HONOURS
 
-    def side(prefix: str, code: str) -> DataFrame:
+    def side(prefix: str) -> DataFrame:
         return state.select(
-            "league_id", F.col("team").alias(code), F.col("rating").alias(f"elo_{prefix}"),
-            *[F.col(c).alias(f"{c}_{prefix}") for c in feats],
+            "league_id", F.col("team").alias(f"{prefix}_team"), F.col("rating").alias(f"elo_{prefix}"),
+            F.col("recent_dates").alias(f"_dates_{prefix}"), F.col("hca").alias(f"_hca_{prefix}"),
+            F.col("last_game_date").alias(f"_last_{prefix}"),
+            *[F.col(c).cast("double").alias(f"{c}_{prefix}") for c in feats],
         )
 
-    j = validated.join(side("home", "home_team"), ["league_id", "home_team"], "left")
-    j = j.join(side("away", "away_team"), ["league_id", "away_team"], "left").join(rest, "request_id")
-    out = j.withColumns({
-        "elo_home": F.coalesce("elo_home", F.lit(E.START_RATING)),
-        "elo_away": F.coalesce("elo_away", F.lit(E.START_RATING)),
-        "hca": F.lit(X.SERVING_HCA),
-        "h2h_home_win_rate": F.lit(0.5),
-        "rest_days_home": F.col("home_rest").cast("double"),
-        "rest_days_away": F.col("away_rest").cast("double"),
-        "is_defending_champion_home": F.col("is_champion_home").cast("double"),
-        "is_defending_champion_away": F.col("is_champion_away").cast("double"),
-        "is_division_leader_home": F.col("is_division_leader_home").cast("double"),
-        "is_division_leader_away": F.col("is_division_leader_away").cast("double"),
-        "playoff_depth_home": F.col("prev_playoff_depth_home"),
-        "playoff_depth_away": F.col("prev_playoff_depth_away"),
-    })
-    return out
+    j = validated.join(side("home"), ["league_id", "home_team"], "left").join(side("away"), ["league_id", "away_team"], "left")
+    j = j.join(pairs, ["league_id", "home_team", "away_team"], "left")
+    out = {"hca": F.coalesce("_hca_home", "_hca_away", F.lit(X.SERVING_HCA)), "h2h_home_win_rate": F.coalesce("h2h_home_win_rate", F.lit(0.5))}
+    for p in ("home", "away"):
+        ago = F.transform(F.coalesce(f"_dates_{p}", F.array().cast("array<date>")), lambda d: F.datediff("game_date", d))
+        rest = F.greatest(F.datediff("game_date", f"_last_{p}") - 1, F.lit(0))
+        out |= {
+            f"elo_{p}": F.coalesce(f"elo_{p}", F.lit(E.START_RATING)),
+            f"rest_days_{p}": F.least(F.coalesce(rest, F.lit(X.UNKNOWN_REST)), F.lit(X.REST_CAP)).cast("double"),
+            f"games_7d_{p}": F.size(F.filter(ago, lambda n: n.between(1, 7))).cast("double"),
+            f"is_back_to_back_{p}": F.array_contains(ago, 1).cast("double"),
+            f"is_defending_champion_{p}": F.col(f"is_champion_{p}"),
+            f"playoff_depth_{p}": F.col(f"prev_playoff_depth_{p}"),
+        }
+    return j.withColumns(out).drop("_dates_home", "_dates_away", "_hca_home", "_hca_away", "_last_home", "_last_away")
 
 
 def align_to(df: DataFrame, features: list) -> DataFrame:
@@ -321,6 +350,8 @@ def align_to(df: DataFrame, features: list) -> DataFrame:
             out.append(F.col(f).cast("double").alias(f))
         elif f.endswith("_diff") and f"{f[:-5]}_home" in cols and f"{f[:-5]}_away" in cols:
             out.append((F.col(f"{f[:-5]}_home") - F.col(f"{f[:-5]}_away")).cast("double").alias(f))
+        elif f == EXPECTED and {"elo_home", "elo_away", "hca"} <= cols:
+            out.append(expected_home().alias(f))
         elif f == "elo_diff" and {"elo_home", "elo_away"} <= cols:
             out.append((F.col("elo_home") - F.col("elo_away")).alias(f))
         elif f == "def_champ_diff" and {"is_defending_champion_home", "is_defending_champion_away"} <= cols:
@@ -333,33 +364,33 @@ def align_to(df: DataFrame, features: list) -> DataFrame:
     return df.select(*keys, *out)
 
 
-def _serving(spark: SparkSession, root: str) -> tuple[Workbench, DataFrame]:
+def _serving(spark: SparkSession, root: str) -> tuple[Workbench, str]:
     wb = Workbench(spark, root)
     path = wb.bundle.path
     if not path_exists(spark, f"{path}/team_state"):
         write_serving_state(spark, wb, path)
-    return wb, spark.read.parquet(f"{path}/team_state")
+    return wb, path
 
 
 def fixture_features(spark: SparkSession, root: str) -> DataFrame:
     """Model inputs for each accepted request, from the saved team state."""
-    wb, state = _serving(spark, root)
-    rows = fixture_rows(spark, wb, state)
+    wb, path = _serving(spark, root)
+    rows = fixture_rows(spark, wb, path)
     return align_to(rows, MX.FEATURES)
 
 
 def align_features(spark: SparkSession, root: str) -> DataFrame:
     """Fixture inputs reshaped to exactly the saved model's ordered features."""
-    wb, state = _serving(spark, root)
-    bundle = load_bundle(spark, wb.bundle.path)
-    return align_to(fixture_rows(spark, wb, state), bundle.features)
+    wb, path = _serving(spark, root)
+    bundle = load_bundle(spark, path)
+    return align_to(fixture_rows(spark, wb, path), bundle.features)
 
 
 def forecast_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """Win probabilities, pick, confidence and telemetry for every accepted request."""
-    wb, state = _serving(spark, root)
-    bundle = load_bundle(spark, wb.bundle.path)
-    rows = fixture_rows(spark, wb, state)
+    wb, path = _serving(spark, root)
+    bundle = load_bundle(spark, path)
+    rows = fixture_rows(spark, wb, path)
     aligned = align_to(rows, bundle.features if bundle.kind == "gbt" else ["elo_home", "elo_away", "hca"])
     scored = score_with(bundle, aligned)
     pct = F.bround(F.col("p") * 100.0, 2)
