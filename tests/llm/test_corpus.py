@@ -127,6 +127,15 @@ def test_repeated_lines(spark):
     assert rows[0]["text"] == f"first\n{line}" and rows[1]["text"].startswith("second") and rows[2]["text"] is None
 
 
+def test_lines_without_blanks_are_compared_whole(spark):
+    # addresses and sentences made up for the test
+    address = "https://example.org/{}/of/the/long/winter/season.html"
+    chinese = "北方的河流在冬天的阳光下缓缓流过七座铜色的花园和安静的市场然后进入大海"
+    texts = [(1, address.format("gardens")), (2, "https://example.org/98127364501928374655"), (3, chinese), (4, "那" + chinese[1:]), (5, chinese[:8] + "完全不同的句子讲述山里的老人每天早晨喝茶读书写字")]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["n_removed"] for r in rows] == [0, 0, 0, 1, 0]
+
+
 def test_quality_counts(docs):
     for r in quality.judge_quality(docs, quality.learn_references(docs)).collect():
         w = re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")

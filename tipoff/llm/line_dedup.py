@@ -1,7 +1,8 @@
 """Removes lines that a corpus repeats, exactly or nearly, in SQL functions alone.
 
-Each line is a set of character shingles, taken at the starts of words, and
-the set's minima under several orders are its MinHash signature. Lines that
+Each line is the set of its shingles, five characters from every position,
+so lines without blanks are compared like all others. The set's minima under
+several orders are the line's MinHash signature. Lines that
 agree in two neighbouring minima share a bucket. In each bucket every line is
 paired with the bucket's least and greatest, so a bucket of any size gives two
 pairs a line; other buckets mix the lines otherwise. Pairs are verified by the
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from .components import components
 from .staging import let, stage
 
+#: Characters of a shingle, and how many shingles are cut from one piece of a line.
+_SIZE, _PIECE = 5, 64
 #: One order of 63-bit hashes each: a hash's rank is its value after these bits are flipped.
 _ORDERS = [(i * 0x9E3779B97F4A7C15) & (1 << 63) - 1 for i in range(1, 9)]
 #: Neighbouring minima that make a bucket's key.
@@ -24,16 +27,29 @@ _BANDS = [(0, 1), (2, 3), (4, 5), (6, 7), (1, 2), (5, 6)]
 
 
 def _shingles(line: Column) -> Column:
-    """Hashes of a line's shingles: eight characters from the start of each word, so each covers a word and what follows it."""
-    return F.transform(F.regexp_extract_all(line, F.lit(r"(?<![^ ])(?=([^ ].{0,7}))"), F.lit(1)), lambda s: F.xxhash64(s))
+    """The characters from each position of a line; a line shorter than a shingle is one."""
+    return F.when(F.length(line) < _SIZE, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{_SIZE}}}))"), F.lit(1)))
 
 
-def _bands(shingles: Column) -> Column:
-    """Bucket keys of a line."""
-    least = lambda h, order: F.array_min(F.transform(h, lambda x: x.bitwiseXOR(F.lit(order))))
-    minima = lambda h: F.array(*[least(h, order) for order in _ORDERS])
-    keys = lambda s: F.array(*[F.xxhash64(s[a], s[b], F.lit(a)) for a, b in _BANDS])
-    return let(let(shingles, minima), keys)
+def _signatures(lines: DataFrame) -> DataFrame:
+    """(h, m0, m1, ...) for each distinct line: the minima of its shingles' hashes.
+
+    Shingles are rows here, as generated code takes minima over rows much
+    faster than over arrays. Pieces keep the cost linear in a line's length.
+    """
+    pieces = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{_PIECE + _SIZE - 1}}})).{{1,{_PIECE}}}"), F.lit(1))
+    cut = lines.select("h", F.least(F.length("line"), F.lit(_SIZE)).alias("least"), F.explode(pieces).alias("piece")).where(F.length("piece") >= F.col("least"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("piece") - (_SIZE - 1), F.lit(1)))
+    hashes = cut.select("h", "piece", F.explode(starts).alias("at")).select("h", F.xxhash64(F.substring("piece", F.col("at"), F.lit(_SIZE))).alias("x"))
+    return hashes.groupBy("h").agg(*[F.min(F.col("x").bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(_ORDERS)])
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose shingles have a Jaccard index of `similarity` or more."""
+    side = lambda h, line: texts.select(F.col("h").alias(h), F.col("line").alias(line))
+    sets = F.struct(_shingles(F.col("x")).alias("x"), _shingles(F.col("y")).alias("y"))
+    alike = let(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) >= similarity * F.size(F.array_union(s["x"], s["y"])))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(alike).select("a", "b")
 
 
 def remove_repeated_lines(
@@ -50,22 +66,18 @@ def remove_repeated_lines(
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
     rows = rows.where(F.length("line") >= least_chars).withColumn("h", F.xxhash64("line"))
-    lines = stage(spark, rows.withColumn("bands", _bands(_shingles(F.col("line")))).drop("line"), "lines")
+    lines = stage(spark, rows.drop("line"), "lines")
 
-    # equal lines have equal hashes: a bucket of copies alone has one least and greatest
-    members = lines.select(F.explode("bands").alias("key"), "h")
+    keys = F.array(*[F.xxhash64(f"m{a}", f"m{b}", F.lit(a)) for a, b in _BANDS])
+    members = stage(spark, _signatures(rows), "line-signatures").select(F.explode(keys).alias("key"), "h")
     buckets = members.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high")
     pairs = members.join(buckets, "key").select("h", F.explode(F.array("low", "high")).alias("other")).where("h != other")
     pairs = stage(spark, pairs.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct(), "line-pairs")
     needed = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
-    found = rows.select("h", "line").join(needed, "h").dropDuplicates(["h"])
-    sets = stage(spark, found.select("h", F.array_distinct(_shingles(F.col("line"))).alias("s")), "line-sets")
-    side = lambda h, s: sets.select(F.col("h").alias(h), F.col("s").alias(s))
-    alike = let(F.size(F.array_intersect("x", "y")), lambda n: n >= similarity * (F.size("x") + F.size("y") - n))
-    links = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(alike).select("a", "b")
-
-    groups = components(links).withColumnRenamed("node", "h")
-    placed = lines.drop("bands").join(groups, "h", "left").withColumn("component", F.coalesce("component", "h"))
+    texts = stage(spark, rows.select("h", "line").join(needed, "h").dropDuplicates(["h"]), "line-texts")
+
+    groups = components(_similar(pairs, texts, similarity)).withColumnRenamed("node", "h")
+    placed = lines.join(groups, "h", "left").withColumn("component", F.coalesce("component", "h"))
     first = placed.groupBy("component").agg(F.min(F.struct("id", "doc", "n")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     later = placed.join(first, "component").where(~F.struct("id", "doc", "n").eqNullSafe(F.col("first")))
     lost = later.groupBy(F.col("id").alias("_id"), F.col("doc").alias("_doc")).agg(F.collect_set("n").alias("_lost"))
