@@ -136,6 +136,16 @@ def test_lines_without_blanks_are_compared_whole(spark):
     assert [r["n_removed"] for r in rows] == [0, 0, 0, 1, 0]
 
 
+def test_near_copies_in_large_buckets(spark, monkeypatch):
+    # all lines share their only bucket, and only lines of one number resemble each other
+    monkeypatch.setattr(line_dedup, "_BANDS", [(0, 1)])
+    signatures = line_dedup._signatures
+    monkeypatch.setattr(line_dedup, "_signatures", lambda lines: signatures(lines).withColumns({f"m{i}": F.lit(0).cast("long") for i in range(3)}))
+    texts = [(100 * k + i, f"{k} {' '.join(WORDS[(k * 5 + j * (k + 1)) % 16] + str(k) for j in range(12))} {i}") for k in range(1, 8) for i in range(3)]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).where("n_removed = 0").collect()
+    assert sorted(r["doc_id"] for r in rows) == [100 * k for k in range(1, 8)]
+
+
 def test_quality_counts(docs):
     for r in quality.judge_quality(docs, quality.learn_references(docs)).collect():
         w = re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")

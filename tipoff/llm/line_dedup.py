@@ -3,11 +3,18 @@
 Each line is the set of its shingles, five characters from every position,
 so lines without blanks are compared like all others. The set's minima under
 several orders are the line's MinHash signature. Lines that
-agree in two neighbouring minima share a bucket. In each bucket every line is
-paired with the bucket's least and greatest, so a bucket of any size gives two
-pairs a line; other buckets mix the lines otherwise. Pairs are verified by the
-exact Jaccard index of their shingles and joined to components, and
-the first line of each component stays.
+agree in two neighbouring minima share a bucket:
+
+1. Every line is compared with its bucket's least. Large groups of near copies
+   join up that way in linear time.
+2. Lines still outside the component of their bucket's least are compared with
+   all lines of the bucket that are in another component than theirs.
+3. Where very many lines are outside, the bucket is first split by each further
+   minimum, and its parts are treated like buckets.
+
+A bit map of each line's shingles rules out most pairs: bits that only one of two
+lines has are shingles that only it has. Other pairs are verified by the exact Jaccard index of their shingles and joined to
+components, and the first line of each component stays.
 """
 
 from __future__ import annotations
@@ -24,6 +31,8 @@ _SIZE, _PIECE = 5, 64
 _ORDERS = [(i * 0x9E3779B97F4A7C15) & (1 << 63) - 1 for i in range(1, 9)]
 #: Neighbouring minima that make a bucket's key.
 _BANDS = [(0, 1), (2, 3), (4, 5), (6, 7), (1, 2), (5, 6)]
+#: Lines outside the main component from which a bucket is split.
+_CROWDED = 64
 
 
 def _shingles(line: Column) -> Column:
@@ -32,26 +41,87 @@ def _shingles(line: Column) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """(h, m0, m1, ...) for each distinct line: the minima of its shingles' hashes.
+    """(h, m0, m1, ..., b0, b1, ..., size) for each distinct line: minima and bit map of its shingles' hashes, and its length.
 
     Shingles are rows here, as generated code takes minima over rows much
     faster than over arrays. Pieces keep the cost linear in a line's length.
     """
     pieces = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{_PIECE + _SIZE - 1}}})).{{1,{_PIECE}}}"), F.lit(1))
-    cut = lines.select("h", F.least(F.length("line"), F.lit(_SIZE)).alias("least"), F.explode(pieces).alias("piece")).where(F.length("piece") >= F.col("least"))
+    cut = lines.select("h", F.length("line").alias("size"), F.least(F.length("line"), F.lit(_SIZE)).alias("least"), F.explode(pieces).alias("piece")).where(F.length("piece") >= F.col("least"))
     starts = F.sequence(F.lit(1), F.greatest(F.length("piece") - (_SIZE - 1), F.lit(1)))
-    hashes = cut.select("h", "piece", F.explode(starts).alias("at")).select("h", F.xxhash64(F.substring("piece", F.col("at"), F.lit(_SIZE))).alias("x"))
-    return hashes.groupBy("h").agg(*[F.min(F.col("x").bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(_ORDERS)])
+    hashes = cut.select("h", "size", "piece", F.explode(starts).alias("at")).select("h", "size", F.xxhash64(F.substring("piece", F.col("at"), F.lit(_SIZE))).alias("x"))
+    x = F.col("x")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
+    return hashes.groupBy("h").agg(
+        *[F.min(x.bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(_ORDERS)],
+        *[F.bit_or(F.when(x.bitwiseAND(F.lit(192)) == 64 * i, bit).otherwise(F.lit(0).cast("long"))).alias(f"b{i}") for i in range(4)],
+        F.max("size").alias("size"),
+    )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _possible(x: str, y: str, similarity: float) -> Column:
+    """False only for lines that can't be similar: two sets have at most (n + m) / (1 + similarity) shingles together if they are."""
+    apart = sum((F.bit_count(F.col(f"{x}.b{i}").bitwiseXOR(F.col(f"{y}.b{i}"))) for i in range(4)), F.lit(0))
+    return apart <= (1 - similarity) / (1 + similarity) * (F.col(f"{x}.size") + F.col(f"{y}.size")) + 1e-6
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingles have a Jaccard index of `similarity` or more."""
+    pairs = stage(pairs.sparkSession, pairs, "line-pairs")
+    needed = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
+    texts = stage(pairs.sparkSession, lines.join(needed, "h").dropDuplicates(["h"]), "line-texts")
     side = lambda h, line: texts.select(F.col("h").alias(h), F.col("line").alias(line))
     sets = F.struct(_shingles(F.col("x")).alias("x"), _shingles(F.col("y")).alias("y"))
     alike = let(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) >= similarity * F.size(F.array_union(s["x"], s["y"])))
     return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(alike).select("a", "b")
 
 
+def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
+    """Each pair of different lines once, as (a, b)."""
+    return pairs.where(F.col(x) != F.col(y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+
+def _split(buckets: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The buckets' lines dealt anew, once by each minimum that isn't part of the bucket's key yet."""
+    part = lambda i: F.struct(F.col("key").bitwiseXOR(F.xxhash64(f"m{i}", F.lit(i))).alias("key"), F.col("used").bitwiseOR(F.lit(1 << i)).alias("used"))
+    parts = F.array(*[F.when(F.col("used").bitwiseAND(F.lit(1 << i)) == 0, part(i)) for i in range(len(_ORDERS))])
+    return buckets.join(signatures, "h").select("h", F.explode(parts).alias("p")).where("p is not null").select("p.key", "p.used", "h").distinct()
+
+
+def _placed(lines: DataFrame, groups: DataFrame, line: str, component: str) -> DataFrame:
+    """`lines` with the component of the column `line`; a line without links is its own."""
+    named = groups.select(F.col("node").alias(line), F.col("component").alias(component))
+    return lines.join(named, line, "left").withColumn(component, F.coalesce(component, line))
+
+
+def _groups(signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """(h, component) of all lines that are similar to another one of a bucket, directly or through others."""
+    spark = signatures.sparkSession
+    bands = F.array(*[F.struct(F.xxhash64(f"m{a}", f"m{b}", F.lit(a)).alias("key"), F.lit(1 << a | 1 << b).alias("used")) for a, b in _BANDS])
+    buckets = signatures.select("h", F.explode(bands).alias("p")).select("p.key", "p.used", "h")
+    maps = signatures.select("h", F.struct(*[f"b{i}" for i in range(4)], "size").alias("map"))
+    links = None
+    while True:
+        ends = buckets.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high").drop("high")
+        buckets = stage(spark, buckets.join(ends, "key").join(maps, "h"), "line-buckets")
+        to_low = buckets.join(maps.toDF("low", "low_map"), "low").where(_possible("map", "low_map", similarity))
+        found = _similar(_ordered(to_low, "h", "low"), lines, similarity)
+        links = stage(spark, found if links is None else links.union(found), "line-links")
+
+        groups = components(links)
+        placed = stage(spark, _placed(_placed(buckets, groups, "h", "component"), groups, "low", "main"), "line-places")
+        outside = placed.where("component != main").select("key", "used", F.col("h").alias("other"), F.col("component").alias("apart"), F.col("map").alias("other_map"))
+        # a bucket whose lines agree in all minima has no further parts
+        crowded = (F.col("n") > _CROWDED) & (F.col("used") < (1 << len(_ORDERS)) - 1)
+        sizes = outside.groupBy("key", "used").agg(F.count("*").alias("n")).select("key", crowded.alias("crowded"))
+        late = outside.drop("used").join(sizes.where("not crowded"), "key").join(placed.select("key", "h", "component", "map"), "key")
+        late = late.where((F.col("component") != F.col("apart")) & _possible("map", "other_map", similarity))
+        links = stage(spark, links.union(_similar(_ordered(late, "h", "other"), lines, similarity)), "line-links")
+        buckets = stage(spark, _split(placed.join(sizes.where("crowded"), "key").select("key", "used", "h"), signatures), "line-parts")
+        if buckets.isEmpty():
+            return components(links).withColumnRenamed("node", "h")
+
+
 def remove_repeated_lines(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75, least_chars: int = 30,
 ) -> DataFrame:
@@ -68,15 +138,7 @@ def remove_repeated_lines(
     rows = rows.where(F.length("line") >= least_chars).withColumn("h", F.xxhash64("line"))
     lines = stage(spark, rows.drop("line"), "lines")
 
-    keys = F.array(*[F.xxhash64(f"m{a}", f"m{b}", F.lit(a)) for a, b in _BANDS])
-    members = stage(spark, _signatures(rows), "line-signatures").select(F.explode(keys).alias("key"), "h")
-    buckets = members.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high")
-    pairs = members.join(buckets, "key").select("h", F.explode(F.array("low", "high")).alias("other")).where("h != other")
-    pairs = stage(spark, pairs.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct(), "line-pairs")
-    needed = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
-    texts = stage(spark, rows.select("h", "line").join(needed, "h").dropDuplicates(["h"]), "line-texts")
-
-    groups = components(_similar(pairs, texts, similarity)).withColumnRenamed("node", "h")
+    groups = _groups(stage(spark, _signatures(rows), "line-signatures"), rows.select("h", "line"), similarity)
     placed = lines.join(groups, "h", "left").withColumn("component", F.coalesce("component", "h"))
     first = placed.groupBy("component").agg(F.min(F.struct("id", "doc", "n")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     later = placed.join(first, "component").where(~F.struct("id", "doc", "n").eqNullSafe(F.col("first")))
