@@ -123,10 +123,16 @@ def test_repeated_lines(spark):
     line = "the gentle river runs past seven copper gardens in the winter light of the north"
     texts = [(1, f"first\n{line}\n{line}"), (2, f"{line.replace('seven', 'eight')}\nsecond has its own words that nobody else wrote"), (3, None), (4, ""), (5, "first")]
     rows = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r["n_removed"] for r in rows] == [1, 1, 0, 0, 0]
+    assert [r["n_removed"] for r in rows] == [1, 1, 0, 0, 1]
     assert rows[0]["text"] == f"first\n{line}" and rows[1]["text"].startswith("second") and rows[2]["text"] is None
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    texts = [(1, "All rights reserved.\n\nriver"), (2, "stone\n\nAll rights reserved."), (3, "All rights reserved!\n\n")]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [texts[0][1], "stone\n", texts[2][1]]
+
+
 def test_lines_without_blanks_are_compared_whole(spark):
     # addresses and sentences made up for the test
     address = "https://example.org/{}/of/the/long/winter/season.html"

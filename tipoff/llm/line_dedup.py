@@ -130,15 +130,17 @@ def remove_repeated_lines(
     Of the lines whose shingles have a Jaccard index of
     `similarity` or more, directly or through others, the one in the smallest
     document id stays, and there the first. Lines shorter than `least_chars`
-    always stay: they repeat by chance. Null and empty texts stay as they are.
+    have too few shingles for that: of them only equal ones are repeats. Blank
+    lines part paragraphs and always stay, as do null and empty texts.
     Rows with equal id and text are one document and keep the same lines.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
-    rows = rows.where(F.length("line") >= least_chars).withColumn("h", F.xxhash64("line"))
+    rows = rows.where(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line"))
     lines = stage(spark, rows.drop("line"), "lines")
 
-    groups = _groups(stage(spark, _signatures(rows), "line-signatures"), rows.select("h", "line"), similarity)
+    long = rows.where(F.length("line") >= least_chars).select("h", "line")
+    groups = _groups(stage(spark, _signatures(long), "line-signatures"), long, similarity)
     placed = lines.join(groups, "h", "left").withColumn("component", F.coalesce("component", "h"))
     first = placed.groupBy("component").agg(F.min(F.struct("id", "doc", "n")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     later = placed.join(first, "component").where(~F.struct("id", "doc", "n").eqNullSafe(F.col("first")))
