@@ -179,8 +179,10 @@ def test_texts_without_letters(spark, docs):
     assert found[5] == found[6] == found[7] == "und" and found[1] == "en"
 
 
-@pytest.mark.parametrize("name", ["token_counts", "packed_sequences", "near_duplicates", "deduplicated_lines", "quality_verdicts", "language_model_scores", "languages", "benchmark_leaks"])
+@pytest.mark.parametrize("name", ["token_counts", "packed_sequences", "near_duplicates", "deduplicated_lines", "quality_verdicts", "language_model_scores", "languages", "benchmark_leaks", "phrase_collocations", "quality_scores", "whitened_embeddings"])
 def test_empty_tables(spark, tmp_path, name):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert getattr(jobs, name)(spark, str(tmp_path)).count() == 0

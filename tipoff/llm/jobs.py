@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, html_text, language_id, line_dedup, lm_score, ngram_join, packing, quality, token_count, url_filter
+from . import collocations, decontaminate, html_text, language_id, line_dedup, lm_score, ngram_join, packing, quality, quality_classifier, token_count, url_filter, whitening
 from .url_filter import Rule
 
 #: Which pages may be used, by host and path.
@@ -92,3 +92,29 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = _table(spark, root, "documents").select("doc_id", "text", "lang"), _fold(4, 2)
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading whitened components of every embedding, with each component's share of the variance."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    model, error = whitening.fit(vectors)
+    shares = F.array(*[F.lit(float(value / model.trace)) for value in model.values]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(float(error)).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    docs = _table(spark, root, "documents").select("text", "lang")
+    return collocations.collocations(collocations.frequent_phrases(docs))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of good quality, learned from two thirds of the labels."""
+    docs, held_out = _table(spark, root, "documents").select("doc_id", "text"), _fold(3, 1)
+    model = quality_classifier.train(docs.where(~held_out), _table(spark, root, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
