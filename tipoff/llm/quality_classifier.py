@@ -93,9 +93,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                 yield pa.RecordBatch.from_pydict({"same": part.column("same"), "label": part.column("label"), "features": pa.array(features, pa.list_(pa.int32())), "times": pa.array(times, pa.list_(pa.int32()))})
 
     counted = taught.mapInArrow(count, "same long, label double, features array<int>, times array<int>")
-    rows = counted.groupBy("same").agg(F.avg("label").alias("label"), F.any_value("features").alias("features"), F.any_value("times").alias("times")).toPandas()
-    rows = rows.sort_values("same")
-    return fit([(f, _SCALE * t / max(1, t.sum()), y) for f, t, y in zip(rows["features"], rows["times"], rows["label"])])
+    rows = counted.groupBy("same").agg(F.avg("label").alias("label"), F.any_value("features").alias("features"), F.any_value("times").alias("times")).toArrow()
+    features, times = (rows.column(c).combine_chunks() for c in ("features", "times"))
+    cuts = np.cumsum(features.value_lengths())[:-1]
+    taught = zip(rows.column("same").to_pylist(), np.split(features.flatten().to_numpy(), cuts), np.split(times.flatten().to_numpy(), cuts), rows.column("label").to_pylist())
+    return fit([(f, _SCALE * t / max(1, t.sum()), y) for _, f, t, y in sorted(taught, key=lambda row: row[0])])
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -226,5 +226,6 @@ def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> Data
         return found.take(pa.array(place, mask=place == len(usable)))
 
     kept = [c for c in rows.columns if c not in ("deviation", "whitened")]
-    found = F.arrow_udf(project, "deviation long, whitened array<double>")(F.col(vector))
+    # not deterministic: else the null filter would run it a second time
+    found = F.arrow_udf(project, "deviation long, whitened array<double>").asNondeterministic()(F.col(vector))
     return rows.select(*kept, found.alias("_whitened")).where("_whitened is not null").select(*kept, "_whitened.*")
