@@ -119,7 +119,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", ma
         shorter = _filter(spark, longest.where(F.col("size") == n - 1))
         longest = stage(spark, _count(slim, [n], fingerprint_bits, shorter).where(F.col("found") >= min_count), "frequent-ngrams")
         counted = counted.unionByName(longest)
-    return _materialise(docs, counted, max_words, fingerprint_bits).where(F.col("found") >= min_count)
+    return stage(spark, _materialise(docs, counted, max_words, fingerprint_bits).where(F.col("found") >= min_count), "frequent-phrases")
 
 
 def _materialise(docs: DataFrame, counted: DataFrame, max_words: int, fingerprint_bits: int) -> DataFrame:
@@ -179,6 +179,9 @@ def collocations(phrases: DataFrame, keep: int = 2000, covered: int = 50) -> Dat
     inner = inner.groupBy("lang", joined(F.col("start"), F.col("length")).alias("phrase")).agg(F.max("a").alias("longer"))
     open_ = lowest.join(inner, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a")))
     totals = phrases.where("n_words = 0").select("lang", F.col("found").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = open_.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # the best of each part of a language first, so that no task ranks a whole language
+    part = F.pmod(F.xxhash64("phrase"), F.lit(256))
+    best = open_.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= keep)
+    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= keep)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
