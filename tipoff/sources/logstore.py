@@ -2,18 +2,22 @@
 
 Landing (`ingest_logs`) validates raw rows, quarantines rejects with a
 reason, and writes the valid rows partitioned by season and landing. A landing
-is named by a checksum of its rows unless the caller names it, and partitions
-are written with dynamic partition overwrite: a rerun replaces its own rows and
-leaves every other landing of the season as it is.
+is named by a checksum of its rows unless the caller names it: a rerun replaces
+its own rows and leaves every other landing of the season as it is.
 
 Merging (`merge_into_store`) keeps, per key, the row with the greatest
 `ingested_at`. Taking a maximum is associative and idempotent, so the final
 store does not depend on batch boundaries or on replays. Only the season
 partitions a batch touches are rewritten.
+
+Both commit by version (see `sources.versions`): a stop at any point leaves the
+store as it was before, and the next run makes up for it.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import parse_game_date, valid_season
-from ..session import fresh_path, path_exists, remove_own
+from . import versions
 from .tables import PLAYER_LOGS, TEAM_LOGS, conform
 
 SEASON_TYPES = ("RS", "PO")
+REPORT = "landing string, season_type string, landed long, rejected long"
+log = logging.getLogger(__name__)
 
 
 def store_schema(raw: T.StructType) -> T.StructType:
@@ -72,19 +78,10 @@ def validate(raw: DataFrame, kind: LogKind) -> DataFrame:
     )
 
 
-def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season", *by)
-        .parquet(path)
-    )
-
-
-def read_store(spark: SparkSession, path: str, kind: LogKind) -> DataFrame:
-    """Read a log store with its schema, columns in landed order."""
-    df = spark.read.schema(kind.store).parquet(path)
-    return df.select(*kind.store.fieldNames())
+def read_store(spark: SparkSession, path: str, kind: LogKind, seasons: list[str] | None = None) -> DataFrame:
+    """The newest version of a log store, or some of its seasons; no rows if nothing has landed."""
+    parts = None if seasons is None else [f"season={s}" for s in seasons]
+    return versions.read(spark, path, kind.store, parts=parts)
 
 
 @dataclass
@@ -99,8 +96,11 @@ def ingest_logs(raw: DataFrame, kind: LogKind, store_path: str, quarantine_path:
 
     `landing` names this delivery; landing under the same name again replaces
     it. Writes nothing when the input is empty. Returns landed counts per season
-    type and in total (one small aggregate, computed from the validated rows).
+    type and in total, and adds them to the store's reports (`landing_reports`).
     """
+    if landing is not None and not re.fullmatch(r"[\w.-]+", landing):
+        raise ValueError(f"a landing is named with letters, digits, '.', '-' and '_', not {landing!r}")
+    spark = raw.sparkSession
     checked = validate(raw, kind)
     checksum = F.sum(F.xxhash64(*kind.raw.fieldNames()).cast("decimal(38,0)"))
     groups = checked.groupBy("season_type", F.col("reject_reason").isNull().alias("ok")).agg(F.count("*").alias("n"), checksum.alias("sum")).collect()
@@ -109,43 +109,46 @@ def ingest_logs(raw: DataFrame, kind: LogKind, store_path: str, quarantine_path:
     landed = sum(n for (_, ok), n in counts.items() if ok)
     rejected = sum(n for (_, ok), n in counts.items() if not ok)
     if landed:
-        valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-        _write_partitions(valid.withColumn("landing", F.lit(f"landing-{landing}")), store_path, "landing")
+        valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason").withColumn("landing", F.lit(landing))
+        before = versions.latest(spark, store_path)
+        versions.commit(valid, store_path, ["season", "landing"], [p for p in before.parts if p.endswith(f"/landing={landing}")])
     if rejected:
         rejects = checked.where(F.col("reject_reason").isNotNull()).withColumn("landing", F.lit(f"landing-{landing}"))
         rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing").parquet(quarantine_path)
     per_type = {t: n for (t, ok), n in counts.items() if ok}
+    if counts:
+        turned_away = {t: n for (t, ok), n in counts.items() if not ok}
+        rows = [(landing, t, per_type.get(t, 0), turned_away.get(t, 0)) for t in {*per_type, *turned_away} if t is not None]
+        rows.append((landing, None, landed, rejected))
+        spark.createDataFrame(rows, REPORT).coalesce(1).write.mode("overwrite").parquet(f"{store_path}/reports/{landing}")
+        log.info("%s: %d rows landed %s, %d rejected", kind.name, landed, per_type, rejected)
     return IngestReport(landed, rejected, per_type)
 
 
+def landing_reports(spark: SparkSession, store_path: str) -> DataFrame:
+    """Rows landed and rejected by each landing, per season type; a NULL season type is the landing's total."""
+    return spark.read.schema(REPORT).parquet(f"{store_path}/reports/*")
+
+
 def latest_per_key(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     w = Window.partitionBy(*key).orderBy(F.col("ingested_at").desc())
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def merge_into_store(spark: SparkSession, batch: DataFrame, kind: LogKind, store_path: str) -> int:
+def merge_into_store(spark: SparkSession, batch: DataFrame, kind: LogKind, store_path: str) -> list[str]:
     """Merge a batch of store-typed rows; each key keeps its latest landing.
 
     Only the batch's seasons and those that hold older rows of its keys are
-    rewritten; each must keep a row, as an emptied partition is not cleared. The merged partitions are
-    staged in the shared work folder first, because Spark cannot overwrite a
-    path it is reading. Returns the number of seasons rewritten.
+    rewritten: a correction may move a row to another season, and a season that
+    it empties leaves the store. Returns the seasons rewritten.
     """
     batch = batch.select(*kind.store.fieldNames())
-    seasons = [r["season"] for r in batch.select("season").distinct().collect()]
+    seasons = {r["season"] for r in batch.select("season").distinct().collect()}
     if not seasons:
-        return 0
-    if not path_exists(spark, store_path):
-        # nothing to merge with: the batch's latest rows are the store
-        _write_partitions(latest_per_key(batch, kind.key), store_path)
-        return len(seasons)
-    # a correction may move a row to another season: the season that holds the old row is rewritten too
-    held = read_store(spark, store_path, kind).join(batch.select(*kind.key).distinct(), list(kind.key), "left_semi")
-    seasons = sorted({*seasons, *(r["season"] for r in held.select("season").distinct().collect())})
-    existing = read_store(spark, store_path, kind).where(F.col("season").isin(seasons))
-    merged = latest_per_key(existing.unionByName(batch), kind.key)
-    staging = fresh_path(spark, f"{kind.name}-merge")
-    _write_partitions(merged, staging)
-    _write_partitions(read_store(spark, staging, kind), store_path)
-    remove_own(spark, staging)
-    return len(seasons)
+        return []
+    if versions.latest(spark, store_path).number:
+        held = read_store(spark, store_path, kind).join(batch.select(*kind.key).distinct(), list(kind.key), "left_semi")
+        seasons |= {r["season"] for r in held.select("season").distinct().collect()}
+    merged = latest_per_key(read_store(spark, store_path, kind, sorted(seasons)).unionByName(batch), kind.key)
+    versions.commit(merged, store_path, ["season"], [f"season={s}" for s in seasons])
+    return sorted(seasons)

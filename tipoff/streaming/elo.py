@@ -2,12 +2,14 @@
 
 A late, new or corrected game changes every later rating of its league, and
 nothing before it. The history store keeps one row per paired game with the
-ratings before and after it, partitioned by league. For a micro-batch, each
-touched league is replayed from the batch's earliest game key in that league
-(game date, game id): the state at that point -- each team's last rating and
-the league's last 500 home results, which set the home advantage -- is read
-from the history, then the games from that key on are re-rated. Leagues the
-batch does not touch are not read.
+ratings before and after it, partitioned by league, and names the version of the
+log store that it was made from. After a merge, the rows of both versions are
+compared: a game that was added, corrected, moved to another date or taken out
+counts with its old place and its new one. Each league with such games is
+replayed from the earliest of these places (game date, game id): the state at
+that point -- each team's last rating and the league's last 500 home results,
+which set the home advantage -- is read from the history, then the games from
+that key on are re-rated.
 
 The replay streams one league per task in game order, like the batch rating
 pass, with the seed rows sorted ahead of the games they precede.
@@ -24,8 +26,8 @@ from pyspark.sql import types as T
 
 from ..operators import games as G
 from ..operators import ratings as E
-from ..session import path_exists
 from ..sources import logstore as LS
+from ..sources import versions
 
 HISTORY_WINDOW, HISTORY_MINIMUM, BASE_HCA, EXPECTED_HOME_RATE = 500, 100, 100.0, 0.60
 
@@ -96,7 +98,7 @@ def _replay(batches):
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY).parquet(path).select(*HISTORY.fieldNames())
+    return versions.read(spark, path, HISTORY)
 
 
 def replay_leagues(spark: SparkSession, clean: DataFrame, starts: DataFrame, history_path: str) -> DataFrame:
@@ -107,10 +109,7 @@ def replay_leagues(spark: SparkSession, clean: DataFrame, starts: DataFrame, his
     """
     key_before = (F.col("game_date") < F.col("start_date")) | (
         (F.col("game_date") == F.col("start_date")) & (F.col("game_id") < F.col("start_id")))
-    if path_exists(spark, history_path):
-        kept = read_history(spark, history_path).join(starts, "league_id").where(key_before).drop("start_date", "start_id")
-    else:
-        kept = spark.createDataFrame([], HISTORY)
+    kept = read_history(spark, history_path).join(starts, "league_id").where(key_before).drop("start_date", "start_id")
     sides = E.team_rating_history(kept)
     last_rating = sides.groupBy("league_id", "team").agg(F.max_by("rating", F.struct("game_date", "game_id")).alias("r"))
     newest = Window.partitionBy("league_id").orderBy(F.col("game_date").desc(), F.col("game_id").desc())
@@ -139,20 +138,36 @@ def replay_leagues(spark: SparkSession, clean: DataFrame, starts: DataFrame, his
     return kept.select(*HISTORY.fieldNames()).unionByName(replayed)
 
 
+def changed_games(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The first place where two versions of clean team rows differ, per league: league_id, start_date, start_id.
+
+    A row's checksum is in both versions or in one. Combined with `xor` over a
+    game's rows, equal rows cancel out, and what is left marks a changed game.
+    """
+    checksum = F.xxhash64("team_id", "team", "season", "game_date", "matchup", "wl", "pts")
+    rows = before.unionByName(after).where("game_date is not null").select("league_id", "game_id", "game_date", checksum.alias("row"))
+    games = rows.groupBy("league_id", "game_id").agg(F.bit_xor("row").alias("rest"), F.min("game_date").alias("game_date"))
+    first = games.where("rest != 0").groupBy("league_id").agg(F.min(F.struct("game_date", "game_id")).alias("s"))
+    return first.select("league_id", F.col("s.game_date").alias("start_date"), F.col("s.game_id").alias("start_id"))
+
+
 def refresh_ratings(spark: SparkSession, store: str, history: str, ratings: str):
-    """After a merge: replay touched leagues from their earliest batch game, rewrite them."""
+    """After a merge: bring the rating history and the current ratings up to date with the store."""
     def refresh(batch: DataFrame) -> None:
-        starts = batch.groupBy("league_id").agg(F.min(F.struct("game_date", "game_id")).alias("s")).select(
-            "league_id", F.col("s.game_date").alias("start_date"), F.col("s.game_id").alias("start_id")
-        ).cache()
-        leagues = [r["league_id"] for r in starts.select("league_id").collect()]
-        clean = LS.read_store(spark, store, LS.TEAM_KIND).where(F.col("league_id").isin(leagues))
-        new_history = replay_leagues(spark, clean, starts, history)
-        # cut the lineage to the history before overwriting its partitions
-        new_history = new_history.checkpoint(eager=True)
-        new_history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("league_id").parquet(history)
-        board = E.current_ratings(new_history)
-        board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("league_id").parquet(ratings)
-        starts.unpersist()
+        now, made = versions.latest(spark, store), versions.latest(spark, history)
+        then = versions.version(spark, store, made.source)
+        seasons = versions.changed_parts(then, now)
+        if seasons:
+            old, new = (versions.read(spark, store, LS.TEAM_KIND.store, v, seasons) for v in (then, now))
+            starts = changed_games(old, new).cache()
+            leagues = [r["league_id"] for r in starts.select("league_id").collect()]
+            clean = LS.read_store(spark, store, LS.TEAM_KIND).where(F.col("league_id").isin(leagues))
+            versions.commit(replay_leagues(spark, clean, starts, history), history, ["league_id"], [f"league_id={x}" for x in leagues], source=now.number)
+            starts.unpersist()
+        now, made = versions.latest(spark, history), versions.latest(spark, ratings)
+        leagues = versions.changed_parts(versions.version(spark, history, made.source), now)
+        if leagues:
+            board = E.current_ratings(versions.read(spark, history, HISTORY, now, leagues))
+            versions.commit(board, ratings, ["league_id"], leagues, source=now.number)
 
     return refresh
