@@ -12,7 +12,7 @@ import argparse
 import importlib
 import os
 
-MODULES = ["games", "people", "ratings", "form", "landing", "streams", "model"]
+MODULES = ["games", "people", "ratings", "form", "landing", "streams", "model", "backtest", "leakage"]
 
 
 def find_job(name: str):

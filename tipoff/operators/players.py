@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ewm import EwmSpec, ewm_columns
+from .reports import availability
 
 TOTALS = ["pts", "reb", "ast", "stl", "blk", "tov"]
 RATES = ["fg_pct", "fg3_pct", "ft_pct"]
@@ -90,3 +91,18 @@ def approx_distinct_players(player_logs: DataFrame, rsd: float = 0.02) -> DataFr
     return player_logs.groupBy("league_id", "season").agg(
         F.approx_count_distinct("player_id", rsd).alias("players_est")
     )
+
+
+def availability_trend(clean_players: DataFrame) -> DataFrame:
+    """Games of each player in every month of a season that its league played in, and the status that they imply.
+
+    A month without a game has a row too, also before the player's first one.
+    """
+    dated = clean_players.where("game_date is not null").select("league_id", "season", "player_id", F.trunc("game_date", "month").alias("month"))
+    played = dated.groupBy("league_id", "season", "player_id", "month").agg(F.count("*").alias("games"))
+    players = played.select("league_id", "season", "player_id").distinct()
+    calendar = played.select("league_id", "season", "month").distinct()
+    dense = players.join(calendar, ["league_id", "season"]).join(played, ["league_id", "season", "player_id", "month"], "left")
+    so_far = Window.partitionBy("league_id", "season", "player_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    dense = dense.withColumn("games", F.coalesce("games", F.lit(0))).withColumn("games_to_date", F.sum("games").over(so_far))
+    return dense.select("league_id", "season", "player_id", "month", "games", "games_to_date", availability(F.col("games_to_date"))[0].alias("status"))

@@ -72,20 +72,14 @@ def division_leaders(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_season(logs: DataFrame) -> DataFrame:
-    """(league_id, season) of each league's greatest season label."""
-    return logs.groupBy("league_id").agg(F.max("season").alias("season"))
+def in_latest_season(clean: DataFrame) -> DataFrame:
+    """Clean rows of each league's latest season: its greatest season label.
 
-
-def in_latest_season(logs: DataFrame) -> DataFrame:
-    """Rows of each league's latest season.
-
-    Applied to the landed rows before cleaning, this keeps the
-    deduplication shuffle to one season: the season label of a side does not
-    change between its landings, so cleaning after the filter gives the same
-    rows as filtering the clean rows.
+    The rows must be clean: a correction may move a game to another season,
+    and then its old version must not count in the season that it left.
     """
-    return logs.join(latest_season(logs), ["league_id", "season"], "left_semi")
+    latest = clean.groupBy("league_id").agg(F.max("season").alias("season"))
+    return clean.join(latest, ["league_id", "season"], "left_semi")
 
 
 def win_loss_records(clean_rs: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import games as G
+from ..operators import playoffs as PO
 from ..operators import seasons as S
 from ..operators import windows as W
 from .store import Store
@@ -122,3 +123,8 @@ def rest_edge_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def pair_records(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of teams' meetings per league: games, wins each way, last meeting."""
     return S.pair_records(Store(spark, root).results)
+
+
+def playoff_bracket(spark: SparkSession, root: str) -> DataFrame:
+    """Every playoff series with its round, winner, loser and games won."""
+    return PO.playoff_bracket(Store(spark, root).results)

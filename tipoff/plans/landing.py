@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import is_away_matchup, is_home_matchup, season_label
+from ..operators import fixtures as X
+from ..operators import refetch
 from ..session import fresh_path
+from ..sources import archive
 from ..sources import logstore as LS
 from ..sources.tables import table_path
 from .store import Store
@@ -122,3 +125,17 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("sides_without_players", zero).alias("sides_without_players"),
         F.coalesce("orphan_player_rows", zero).alias("orphan_player_rows"),
     )
+
+
+def refetch_list(spark: SparkSession, root: str) -> DataFrame:
+    """Games to fetch again: missing, one-sided, without player logs or with points that don't add up."""
+    st = Store(spark, root)
+    return refetch.refetch_list(st.team_logs, st.player_logs, st.clean, st.clean_players, X.latest_game_states(st.table("scoreboards")))
+
+
+def archive_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Write all logs as one CSV archive, and return what reading it gives."""
+    st, path = Store(spark, root), fresh_path(spark, "log-archive")
+    if not archive.write_archive(st.team_logs, st.player_logs, path):
+        return spark.createDataFrame([], archive.ARCHIVE)
+    return archive.read_archive(spark, path)

@@ -25,6 +25,8 @@ from ..operators import fixtures as X
 from ..operators import matrix as MX
 from ..operators import model as MO
 from ..operators import ratings as E
+from ..operators import reports as R
+from ..operators import seasons as S
 from ..operators import serving as V
 from ..operators import windows as W
 from ..session import fresh_path, path_exists
@@ -109,12 +111,16 @@ def score_with(bundle: Bundle, rows: DataFrame, model: PipelineModel | None = No
 
 
 class Workbench:
-    """The per-run training state for one table folder, built lazily."""
+    """The per-run training state for one table folder, built lazily.
 
-    def __init__(self, spark: SparkSession, root: str, test_seasons=FE.TEST_SEASONS):
+    With `trials`, the final model has the best settings of a search of that many trials.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, test_seasons=FE.TEST_SEASONS, trials: int = 0):
         check_inputs(spark, root)
         self.spark, self.root = spark, root
         self.test_seasons = tuple(test_seasons)
+        self.trials = trials
         self.store = Store(spark, root, staged=True)
 
     @cached_property
@@ -152,6 +158,22 @@ class Workbench:
         ranked = self.selected.orderBy("rank").select("feature").collect()
         return [r["feature"] for r in ranked]
 
+    def search(self, trials: int) -> list[MO.Trial]:
+        """Trials of a settings search that holds out the last training season; none with fewer than two such seasons."""
+        seasons = [r["season"] for r in self.train_rows.select("season").distinct().collect()]
+        if len(seasons) < 2 or not trials:
+            return []
+        held_out = F.col("season") == max(seasons)
+        scaler = FE.scaler_values(FE.fit_scaler(self.train_rows.where(~held_out), self.features))
+        rows = MO.standardized(self.train_rows, scaler)
+        return MO.tune(rows.where(~held_out), rows.where(held_out), self.features, trials)
+
+    @cached_property
+    def settings(self) -> dict:
+        """The settings of the trial that ranks held-out games best; the defaults without a search."""
+        best = max(self.search(self.trials), key=lambda t: (t.roc_auc or 0.0, -t.trial), default=None)
+        return best.params if best else MO.DEFAULT_PARAMS
+
     @cached_property
     def bundle(self) -> Bundle:
         path = fresh_path(self.spark, "model-bundle")
@@ -163,10 +185,10 @@ class Workbench:
         feats = self.features
         scaler = FE.scaler_values(FE.fit_scaler(self.train_rows, feats))
         train = MO.standardized(self.train_rows, scaler)
-        model = MO.classifier(feats, MO.DEFAULT_PARAMS).fit(train)
+        model = MO.classifier(feats, self.settings).fit(train)
         scored = MO.score(model, MO.standardized(test, scaler))
         metrics = MO.evaluate(scored) if test.limit(1).count() else {}
-        return save_bundle(self.spark, path, "gbt", model, feats, scaler, metrics, MO.DEFAULT_PARAMS)
+        return save_bundle(self.spark, path, "gbt", model, feats, scaler, metrics, self.settings)
 
     def scored_games(self, which: str | None = None) -> DataFrame:
         rows = self.matrix if which is None else self.matrix.where(F.col("split") == which)
@@ -205,20 +227,10 @@ def tune_win_model(spark: SparkSession, root: str, trials: int = 40) -> DataFram
     schema = ("trial int, max_iter int, max_depth int, step_size double, subsampling_rate double, "
               "feature_fraction double, min_instances int, min_info_gain double, roc_auc double, "
               "log_loss double, accuracy double")
-    seasons = [r["season"] for r in wb.train_rows.select("season").distinct().collect()]
-    if len(seasons) < 2:
-        return spark.createDataFrame([], schema)
-    holdout_season = max(seasons)
-    feats = wb.features
-    fit_rows = wb.train_rows.where(F.col("season") != holdout_season)
-    scaler = FE.scaler_values(FE.fit_scaler(fit_rows, feats))
-    fit_rows = MO.standardized(fit_rows, scaler).cache()
-    holdout = MO.standardized(wb.train_rows.where(F.col("season") == holdout_season), scaler).cache()
-    results = MO.tune(fit_rows, holdout, feats, trials)
     rows = [(t.trial, t.params["maxIter"], t.params["maxDepth"], float(t.params["stepSize"]),
              float(t.params["subsamplingRate"]), float(t.params["featureSubsetStrategy"]),
              t.params["minInstancesPerNode"], float(t.params["minInfoGain"]), t.roc_auc, t.log_loss, t.accuracy)
-            for t in results]
+            for t in wb.search(trials)]
     return spark.createDataFrame(rows, schema)
 
 
@@ -290,6 +302,7 @@ def team_state(wb: Workbench) -> DataFrame:
 def write_serving_state(spark: SparkSession, wb: Workbench, path: str) -> None:
     team_state(wb).write.mode("overwrite").parquet(f"{path}/team_state")
     W.latest_head_to_head(wb.store.results).write.mode("overwrite").parquet(f"{path}/pair_state")
+    S.league_average(wb.store.team_games).write.mode("overwrite").parquet(f"{path}/league_average")
     V.last_games(wb.store.team_games).select(
         "league_id", "team", "recency", "game_id", "game_date", "pts", "pts_opp", "margin"
     ).write.mode("overwrite").parquet(f"{path}/last_games")
@@ -386,15 +399,18 @@ def align_features(spark: SparkSession, root: str) -> DataFrame:
     return align_to(fixture_rows(spark, wb, path), bundle.features)
 
 
+def scored_requests(bundle: Bundle, rows: DataFrame) -> DataFrame:
+    """The home side's chance `p` for every row of model inputs."""
+    return score_with(bundle, align_to(rows, bundle.features if bundle.kind == "gbt" else ["elo_home", "elo_away", "hca"]))
+
+
 def forecast_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """Win probabilities, pick, confidence and telemetry for every accepted request."""
     wb, path = _serving(spark, root)
     bundle = load_bundle(spark, path)
     rows = fixture_rows(spark, wb, path)
-    aligned = align_to(rows, bundle.features if bundle.kind == "gbt" else ["elo_home", "elo_away", "hca"])
-    scored = score_with(bundle, aligned)
-    pct = F.bround(F.col("p") * 100.0, 2)
-    answer = X.forecast_answer(pct, F.col("home_team"), F.col("away_team"))
+    scored = scored_requests(bundle, rows)
+    answer = X.forecast_answer(F.bround(F.col("p") * 100.0, 2), F.col("home_team"), F.col("away_team"))
     telemetry = rows.select(
         "request_id",
         F.struct(
@@ -416,3 +432,37 @@ def forecast_fixtures(spark: SparkSession, root: str) -> DataFrame:
         "model_version": F.lit(BUNDLE_VERSION),
         "model_auc": F.lit(bundle.metrics.get("roc_auc")).cast("double"),
     })
+
+
+#: The accuracy told when there is no test game to measure it on, in percent.
+UNMEASURED_ACCURACY = 67.0
+
+
+def forecast_report(spark: SparkSession, root: str, trials: int = 40, test_seasons=FE.TEST_SEASONS) -> DataFrame:
+    """Answers every accepted request from a tuned model, with team names, ratings and the model's accuracy.
+
+    Saved beside the model: the serving state, each league's mean points, and
+    the rejected requests with their reasons (`rejected_requests`).
+    """
+    wb = Workbench(spark, root, test_seasons, trials)
+    return answer_requests(spark, wb)
+
+
+def answer_requests(spark: SparkSession, wb: Workbench) -> DataFrame:
+    """The report of `forecast_report` from a workbench whose model may have been fitted before."""
+    st, bundle = wb.store, wb.bundle
+    write_serving_state(spark, wb, bundle.path)
+    X.write_rejected(X.validate_fixtures(st.table("fixtures"), st.team_logs), f"{bundle.path}/rejected_requests")
+    rows = fixture_rows(spark, wb, bundle.path)
+    scored = scored_requests(bundle, rows).select("request_id", "p")
+    answer = X.forecast_answer(F.bround(F.col("p") * 100.0, 2), F.col("home_team"), F.col("away_team"))
+    names = R.team_dimension(st.teams, st.team_logs)
+    named = lambda side, as_: names.select("league_id", F.col("team").alias(side), F.col("name").alias(as_))
+    asked = rows.select("request_id", "league_id", "game_date", "home_team", "away_team", "elo_home", "elo_away")
+    told = asked.join(scored, "request_id").join(named("home_team", "team"), ["league_id", "home_team"], "left").join(named("away_team", "opponent"), ["league_id", "away_team"], "left")
+    accuracy = bundle.metrics.get("accuracy")
+    return told.select(
+        "request_id", "game_date", "team", "opponent", *[answer[c].alias(c) for c in ("home_pct", "prediction", "win_probability", "confident")],
+        F.bround("elo_home", 1).alias("elo_home"), F.bround("elo_away", 1).alias("elo_away"),
+        F.lit(UNMEASURED_ACCURACY if accuracy is None else round(100.0 * accuracy, 2)).alias("accuracy"),
+    )

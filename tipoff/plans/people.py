@@ -51,3 +51,8 @@ def roster_report(spark: SparkSession, root: str) -> DataFrame:
 def team_dimension(spark: SparkSession, root: str) -> DataFrame:
     st = Store(spark, root)
     return R.team_dimension(st.teams, st.team_logs)
+
+
+def player_availability_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's games by month of the season, and the status that they imply so far."""
+    return P.availability_trend(Store(spark, root).clean_players)

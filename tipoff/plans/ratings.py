@@ -10,6 +10,7 @@ from ..operators import metrics as M
 from ..operators import ratings as E
 from ..operators import seasons as S
 from ..operators import serving as V
+from ..session import fresh_path
 from .store import Store
 
 
@@ -60,9 +61,12 @@ def elo_calibration(spark: SparkSession, root: str) -> DataFrame:
     return M.calibration_table(_scored(Store(spark, root)))
 
 
-def validate_fixtures(spark: SparkSession, root: str) -> DataFrame:
+def validate_fixtures(spark: SparkSession, root: str, rejected: str | None = None) -> DataFrame:
+    """All requests with their verdict. Those rejected also go to the table `rejected` (by default one in the work folder)."""
     st = Store(spark, root)
-    return X.validate_fixtures(st.table("fixtures"), st.team_logs)
+    validated = X.validate_fixtures(st.table("fixtures"), st.team_logs)
+    X.write_rejected(validated, rejected or fresh_path(spark, "rejected-requests"))
+    return validated
 
 
 def fixture_rest(spark: SparkSession, root: str) -> DataFrame:

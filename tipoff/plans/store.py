@@ -60,8 +60,8 @@ class Store:
 
     @cached_property
     def latest_clean(self) -> DataFrame:
-        """Clean rows of each league's latest season, filtered before deduplication."""
-        return G.clean_team_logs(S.in_latest_season(self.team_logs))
+        """Clean rows of each league's latest season."""
+        return S.in_latest_season(self.clean)
 
     @cached_property
     def clean_players(self) -> DataFrame:
