@@ -174,6 +174,22 @@ def test_held_out_languages(spark, sf001):
     assert rows.where("lang = lang_pred").count() >= 0.97 * rows.count()
 
 
+def test_a_language_of_copies_is_learned(spark):
+    # sentences made up for the test: nine of ten English rows are one text
+    english = [f"{prose(i, 12)} and the other one was there with them" for i in range(60)]
+    german = [f"{prose(i, 12)} und der andere war nicht mehr bei ihnen" for i in range(60)]
+    rows = [(t, "en") for t in english + english[:1] * 540] + [(t, "de") for t in german]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), sample=60)
+    assert [model.predict(t)[0] for t in ("the other was there with them", "der andere war nicht bei ihnen")] == ["en", "de"]
+
+
+def test_documents_without_labels_stay_in_the_pipeline(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "one plain text", None, "s", 14), (2, "12 ?", None, "s", 4), (3, None, None, "s", 0)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 def test_texts_without_letters(spark, docs):
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, language_id.train(docs)).collect()}
     assert found[5] == found[6] == found[7] == "und" and found[1] == "en"

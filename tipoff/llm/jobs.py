@@ -74,7 +74,9 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts, divergence from the language references and verdict of every document."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
-    return quality.judge_quality(docs, quality.learn_references(docs)).drop("text", "lang")
+    judged = quality.judge_quality(docs, quality.learn_references(docs)).drop("text", "lang")
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*counts, *[c for c in judged.columns if c not in counts])
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

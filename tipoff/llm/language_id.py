@@ -104,14 +104,15 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int =
     model knows no language and finds every text unknown.
     """
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    rows = labelled.groupBy("lang").count().collect()  # one row for each language
+    # one row for each language; copies count once, as they are taken once
+    rows = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()
     if not rows:
         return LanguageModel((), (), np.zeros((_SIZE, 0)), np.zeros(0))
     each = max(1, sample // len(rows))
     chance = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000))
     keep = F.lit(0)
     for r in rows:
-        keep = F.when(F.col("lang") == r["lang"], F.lit(max(1, round(1_000_000 * each / r["count"])))).otherwise(keep)
+        keep = F.when(F.col("lang") == r["lang"], F.lit(max(1, round(1_000_000 * each / max(1, r["texts"]))))).otherwise(keep)
     # copies of one text share its hash: they are taken once
     taught = labelled.where(chance < keep).dropDuplicates(["lang", "text"]).limit(2 * sample).collect()
     names, x = [], []
