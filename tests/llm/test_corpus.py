@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,16 +143,34 @@ def test_lines_without_blanks_are_compared_whole(spark):
     assert [r["n_removed"] for r in rows] == [0, 0, 0, 1, 0]
 
 
-def test_near_copies_in_large_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [512, 1])  # also with buckets that are split
+def test_near_copies_in_large_buckets(spark, monkeypatch, crowded):
     # all lines share their only bucket, and only lines of one number resemble each other
-    monkeypatch.setattr(line_dedup, "_BANDS", [(0, 1)])
+    monkeypatch.setattr(line_dedup, "_CROWDED", crowded)
     signatures = line_dedup._signatures
-    monkeypatch.setattr(line_dedup, "_signatures", lambda lines: signatures(lines).withColumns({f"m{i}": F.lit(0).cast("long") for i in range(3)}))
+    monkeypatch.setattr(line_dedup, "_signatures", lambda lines: signatures(lines).withColumn("keys", F.array(F.lit(0).cast("long"))))
     texts = [(100 * k + i, f"{k} {' '.join(WORDS[(k * 5 + j * (k + 1)) % 16] + str(k) for j in range(12))} {i}") for k in range(1, 8) for i in range(3)]
     rows = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).where("n_removed = 0").collect()
     assert sorted(r["doc_id"] for r in rows) == [100 * k for k in range(1, 8)]
 
 
+def test_similar_lines_are_found(spark):
+    # made up for the test: lines and copies with some words changed, most of them little above the threshold
+    random = Random(5)
+    shingles = lambda line: {line[i : i + 5] for i in range(len(line) - 4)}
+    word = lambda: "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=random.randint(3, 9)))
+    texts, similar = [], set()
+    for i in range(600):
+        words = [word() for _ in range(random.randint(12, 60))]
+        copy = [word() if random.random() < 0.09 else w for w in words]
+        a, b = " ".join(words), " ".join(copy)
+        texts += [(2 * i, a), (2 * i + 1, b)]
+        if len(shingles(a) & shingles(b)) >= 0.75 * len(shingles(a) | shingles(b)):
+            similar.add(2 * i + 1)
+    removed = {r["doc_id"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).where("n_removed > 0").collect()}
+    assert len(similar) > 200 and removed <= similar and len(removed) >= 0.97 * len(similar)
+
+
 def test_quality_counts(docs):
     for r in quality.judge_quality(docs, quality.learn_references(docs)).collect():
         w = re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")

@@ -1,68 +1,116 @@
-"""Removes lines that a corpus repeats, exactly or nearly, in SQL functions alone.
+"""Removes lines that a corpus repeats, exactly or nearly.
 
 Each line is the set of its shingles, five characters from every position,
 so lines without blanks are compared like all others. The set's minima under
-several orders are the line's MinHash signature. Lines that
-agree in two neighbouring minima share a bucket:
+several orders are the line's MinHash signature; numpy makes it inside tasks.
+Lines that agree in all minima of a band share a bucket:
 
 1. Every line is compared with its bucket's least. Large groups of near copies
    join up that way in linear time.
 2. Lines still outside the component of their bucket's least are compared with
    all lines of the bucket that are in another component than theirs.
-3. Where very many lines are outside, the bucket is first split by each further
-   minimum, and its parts are treated like buckets.
+3. Where very many lines are outside, the bucket is first split by further
+   minima, and its parts are treated like buckets.
 
-A bit map of each line's shingles rules out most pairs: bits that only one of two
-lines has are shingles that only it has. Other pairs are verified by the exact Jaccard index of their shingles and joined to
-components, and the first line of each component stays.
+A sketch holds eight bits of each minimum. Pairs whose sketches differ in far more
+bits than those of similar lines do are left out. The others are verified by the exact
+Jaccard index of their shingles and joined to components, and the first line of each component stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .staging import let, stage
-
-#: Characters of a shingle, and how many shingles are cut from one piece of a line.
-_SIZE, _PIECE = 5, 64
-#: One order of 63-bit hashes each: a hash's rank is its value after these bits are flipped.
-_ORDERS = [(i * 0x9E3779B97F4A7C15) & (1 << 63) - 1 for i in range(1, 9)]
-#: Neighbouring minima that make a bucket's key.
-_BANDS = [(0, 1), (2, 3), (4, 5), (6, 7), (1, 2), (5, 6)]
+from .shingles import windows
+from .staging import stage
+
+#: Characters of a shingle.
+_SIZE = 5
+#: Longs of a sketch, with eight minima each.
+_LONGS = 4
+#: The minima in each band of a signature: eight bands of neighbours, then four across those.
+_BANDS = [*(range(i, i + 4) for i in range(0, 32, 4)), *(range(i, 32, 8) for i in range(4))]
+#: Bits in which two sketches may differ. Lines with a Jaccard index of 0.75 differ in 32 on average, with a deviation of 11.
+_APART = 80
 #: Lines outside the main component from which a bucket is split.
-_CROWDED = 64
+_CROWDED = 512
+#: Characters that are hashed at once, so that the numbers stay in the processor's cache; a longer line is hashed whole.
+_CHUNK = 1 << 16
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+
+
+def _minima(lines: list[str]) -> np.ndarray:
+    """One row for each order and one column for each line, which has a shingle's length at least."""
+    hashes = windows(_codes("".join(lines)), _SIZE)
+    ends = np.cumsum([len(line) for line in lines])
+    # a line's shingles, then those that reach into the next line
+    borders = np.stack([np.r_[0, ends[:-1]], ends - (_SIZE - 1)], 1).ravel()[:-1]
+    rank, step = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    out = np.empty((8 * _LONGS, len(lines)), np.uint32)
+    for row in out:
+        row[:] = np.minimum.reduceat(rank, borders)[::2]
+        rank += step
+    return out
+
+
+def _band_key(minima: np.ndarray, band: int) -> np.ndarray:
+    """One number for each line from its minima in a band."""
+    key = np.full(minima.shape[1], band + 1, np.uint64)
+    for row in minima:
+        key = (key ^ (key >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + row
+    return key * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _shingles(line: Column) -> Column:
-    """The characters from each position of a line; a line shorter than a shingle is one."""
-    return F.when(F.length(line) < _SIZE, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{_SIZE}}}))"), F.lit(1)))
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(h, keys, b0, b1, ...) for each (h, line): the keys of its buckets, and its sketch."""
+    for batch in batches:
+        lines = batch.column(1).to_pylist()
+        if not lines:
+            continue
+        sizes = np.cumsum([len(line) for line in lines]) // _CHUNK
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(lines)]
+        minima = np.concatenate([_minima(lines[a:b]) for a, b in zip(cuts, cuts[1:])], 1)
+        bands = [_band_key(minima[[*band]], i) for i, band in enumerate(_BANDS)]
+        keys = pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1, dtype=np.int32) * len(_BANDS)), pa.array(np.stack(bands, 1).ravel().view(np.int64)))
+        sketch = np.ascontiguousarray((minima >> np.uint32(8)).astype(np.uint8).T).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column(0), keys, *[pa.array(sketch[:, i]) for i in range(_LONGS)]], ["h", "keys", *_sketch()])
+
+
+def _sketch() -> list[str]:
+    return [f"b{i}" for i in range(_LONGS)]
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """(h, m0, m1, ..., b0, b1, ..., size) for each distinct line: minima and bit map of its shingles' hashes, and its length.
+    """(h, keys, b0, b1, ...) for each distinct line."""
+    schema = "h long, keys array<long>, " + ", ".join(f"{b} long" for b in _sketch())
+    return lines.select("h", "line").mapInArrow(_sign, schema).dropDuplicates(["h"])
 
-    Shingles are rows here, as generated code takes minima over rows much
-    faster than over arrays. Pieces keep the cost linear in a line's length.
-    """
-    pieces = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{_PIECE + _SIZE - 1}}})).{{1,{_PIECE}}}"), F.lit(1))
-    cut = lines.select("h", F.length("line").alias("size"), F.least(F.length("line"), F.lit(_SIZE)).alias("least"), F.explode(pieces).alias("piece")).where(F.length("piece") >= F.col("least"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("piece") - (_SIZE - 1), F.lit(1)))
-    hashes = cut.select("h", "size", "piece", F.explode(starts).alias("at")).select("h", "size", F.xxhash64(F.substring("piece", F.col("at"), F.lit(_SIZE))).alias("x"))
-    x = F.col("x")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
-    return hashes.groupBy("h").agg(
-        *[F.min(x.bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(_ORDERS)],
-        *[F.bit_or(F.when(x.bitwiseAND(F.lit(192)) == 64 * i, bit).otherwise(F.lit(0).cast("long"))).alias(f"b{i}") for i in range(4)],
-        F.max("size").alias("size"),
-    )
 
+def _possible(x: str, y: str) -> Column:
+    """Whether two sketches are as close as those of similar lines."""
+    return sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in _sketch()), F.lit(0)) <= _APART
 
-def _possible(x: str, y: str, similarity: float) -> Column:
-    """False only for lines that can't be similar: two sets have at most (n + m) / (1 + similarity) shingles together if they are."""
-    apart = sum((F.bit_count(F.col(f"{x}.b{i}").bitwiseXOR(F.col(f"{y}.b{i}"))) for i in range(4)), F.lit(0))
-    return apart <= (1 - similarity) / (1 + similarity) * (F.col(f"{x}.size") + F.col(f"{y}.size")) + 1e-6
+
+def _verify(similarity: float):
+    """Keeps the pairs (a, b) of texts x and y with a Jaccard index of `similarity` or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            xs, ys, good = batch.column("x").to_pylist(), batch.column("y").to_pylist(), []
+            sets = {text: np.unique(windows(_codes(text), _SIZE)) for text in {*xs, *ys}}
+            for one, two in zip(map(sets.get, xs), map(sets.get, ys)):
+                both = len(np.intersect1d(one, two, assume_unique=True))
+                good.append(both >= similarity * (len(one) + len(two) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+    return run
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -71,9 +119,7 @@ def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     needed = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
     texts = stage(pairs.sparkSession, lines.join(needed, "h").dropDuplicates(["h"]), "line-texts")
     side = lambda h, line: texts.select(F.col("h").alias(h), F.col("line").alias(line))
-    sets = F.struct(_shingles(F.col("x")).alias("x"), _shingles(F.col("y")).alias("y"))
-    alike = let(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) >= similarity * F.size(F.array_union(s["x"], s["y"])))
-    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(alike).select("a", "b")
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(_verify(similarity), "a long, b long")
 
 
 def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
@@ -81,11 +127,16 @@ def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
     return pairs.where(F.col(x) != F.col(y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
 
-def _split(buckets: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The buckets' lines dealt anew, once by each minimum that isn't part of the bucket's key yet."""
-    part = lambda i: F.struct(F.col("key").bitwiseXOR(F.xxhash64(f"m{i}", F.lit(i))).alias("key"), F.col("used").bitwiseOR(F.lit(1 << i)).alias("used"))
-    parts = F.array(*[F.when(F.col("used").bitwiseAND(F.lit(1 << i)) == 0, part(i)) for i in range(len(_ORDERS))])
-    return buckets.join(signatures, "h").select("h", F.explode(parts).alias("p")).where("p is not null").select("p.key", "p.used", "h").distinct()
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The buckets that hold two lines or more."""
+    return buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key")
+
+
+def _split(buckets: DataFrame, turn: int) -> DataFrame:
+    """The buckets' lines dealt anew, once by each of the eight minima in one long of their sketches."""
+    byte = lambda i: F.call_function("shiftright", F.col(f"map.b{turn}"), F.lit(8 * i)).bitwiseAND(F.lit(255))
+    parts = F.array(*[F.xxhash64("key", F.lit(8 * turn + i), byte(i)) for i in range(8)])
+    return _shared(buckets.select(F.explode(parts).alias("key"), "h", "map"))
 
 
 def _placed(lines: DataFrame, groups: DataFrame, line: str, component: str) -> DataFrame:
@@ -97,29 +148,28 @@ def _placed(lines: DataFrame, groups: DataFrame, line: str, component: str) -> D
 def _groups(signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """(h, component) of all lines that are similar to another one of a bucket, directly or through others."""
     spark = signatures.sparkSession
-    bands = F.array(*[F.struct(F.xxhash64(f"m{a}", f"m{b}", F.lit(a)).alias("key"), F.lit(1 << a | 1 << b).alias("used")) for a, b in _BANDS])
-    buckets = signatures.select("h", F.explode(bands).alias("p")).select("p.key", "p.used", "h")
-    maps = signatures.select("h", F.struct(*[f"b{i}" for i in range(4)], "size").alias("map"))
+    maps = signatures.select("h", F.struct(*_sketch()).alias("map"))
+    buckets = _shared(signatures.select(F.explode("keys").alias("key"), "h"))
+    buckets = stage(spark, buckets.join(maps, "h").select("key", "h", "map"), "line-buckets")
     links = None
-    while True:
-        ends = buckets.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high").drop("high")
-        buckets = stage(spark, buckets.join(ends, "key").join(maps, "h"), "line-buckets")
-        to_low = buckets.join(maps.toDF("low", "low_map"), "low").where(_possible("map", "low_map", similarity))
-        found = _similar(_ordered(to_low, "h", "low"), lines, similarity)
+    for turn in range(_LONGS + 1):
+        lows = buckets.groupBy("key").agg(F.min_by(F.struct(F.col("h").alias("low"), F.col("map").alias("low_map")), "h").alias("least")).select("key", "least.*")
+        led = buckets.join(lows, "key")
+        found = _similar(_ordered(led.where(_possible("map", "low_map")), "h", "low"), lines, similarity)
         links = stage(spark, found if links is None else links.union(found), "line-links")
 
         groups = components(links)
-        placed = stage(spark, _placed(_placed(buckets, groups, "h", "component"), groups, "low", "main"), "line-places")
-        outside = placed.where("component != main").select("key", "used", F.col("h").alias("other"), F.col("component").alias("apart"), F.col("map").alias("other_map"))
-        # a bucket whose lines agree in all minima has no further parts
-        crowded = (F.col("n") > _CROWDED) & (F.col("used") < (1 << len(_ORDERS)) - 1)
-        sizes = outside.groupBy("key", "used").agg(F.count("*").alias("n")).select("key", crowded.alias("crowded"))
-        late = outside.drop("used").join(sizes.where("not crowded"), "key").join(placed.select("key", "h", "component", "map"), "key")
-        late = late.where((F.col("component") != F.col("apart")) & _possible("map", "other_map", similarity))
+        placed = stage(spark, _placed(_placed(led.drop("low_map"), groups, "h", "component"), groups, "low", "main"), "line-places")
+        outside = placed.where("component != main").select("key", F.col("h").alias("other"), F.col("component").alias("apart"), F.col("map").alias("other_map"))
+        # after the last turn a bucket's lines agree in a minimum of every long: they are few or alike
+        crowded = (F.col("n") > _CROWDED) & F.lit(turn < _LONGS)
+        sizes = outside.groupBy("key").agg(F.count("*").alias("n")).select("key", crowded.alias("crowded"))
+        late = outside.join(sizes.where("not crowded"), "key").join(placed.select("key", "h", "component", "map"), "key")
+        late = late.where((F.col("component") != F.col("apart")) & _possible("map", "other_map"))
         links = stage(spark, links.union(_similar(_ordered(late, "h", "other"), lines, similarity)), "line-links")
-        buckets = stage(spark, _split(placed.join(sizes.where("crowded"), "key").select("key", "used", "h"), signatures), "line-parts")
-        if buckets.isEmpty():
+        if turn == _LONGS or sizes.where("crowded").isEmpty():
             return components(links).withColumnRenamed("node", "h")
+        buckets = stage(spark, _split(placed.join(sizes.where("crowded"), "key"), turn), "line-parts")
 
 
 def remove_repeated_lines(
@@ -139,7 +189,8 @@ def remove_repeated_lines(
     rows = rows.where(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line"))
     lines = stage(spark, rows.drop("line"), "lines")
 
-    long = rows.where(F.length("line") >= least_chars).select("h", "line")
+    # a line shorter than a shingle is similar to equal ones only
+    long = rows.where(F.length("line") >= max(least_chars, _SIZE)).select("h", "line")
     groups = _groups(stage(spark, _signatures(long), "line-signatures"), long, similarity)
     placed = lines.join(groups, "h", "left").withColumn("component", F.coalesce("component", "h"))
     first = placed.groupBy("component").agg(F.min(F.struct("id", "doc", "n")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
