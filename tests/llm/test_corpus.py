@@ -143,7 +143,7 @@ def test_lines_without_blanks_are_compared_whole(spark):
     assert [r["n_removed"] for r in rows] == [0, 0, 0, 1, 0]
 
 
-@pytest.mark.parametrize("crowded", [512, 1])  # also with buckets that are split
+@pytest.mark.parametrize("crowded", [512, 8])  # also with buckets that are split
 def test_near_copies_in_large_buckets(spark, monkeypatch, crowded):
     # all lines share their only bucket, and only lines of one number resemble each other
     monkeypatch.setattr(line_dedup, "_CROWDED", crowded)
