@@ -188,6 +188,26 @@ def test_reworded_benchmark_items(spark):
     assert [(r["doc_id"], r["item_id"], r["reworded"]) for r in found] == [(1, 1, True)]
 
 
+# questions made up for the test, with a text that holds each
+QUESTIONS = {
+    "parallel sentences": ("Store 1 sold 12 apples on the first day. Store 2 sold 15 apples on the first day. Store 3 sold 18 apples on the first day. Store 4 sold 21 apples on the first day.",) * 2 + (False,),
+    "formula": ("What is 12 * 7 + 3?",) * 2 + (False,),
+    "names at the start": ("Tom has 5 apples. Tom gives 2 of them to his sister. How many apples are left?", "Ben has 7 apples. Ben gives 3 of them to his sister. How many apples are left?", True),
+    "name of two words": ("The train to Paris leaves in the morning with 40 people on board.", "The train to New York leaves in the morning with 55 people on board.", True),
+    "a word put in": ("the old man walks along the river to the town and buys bread for his whole family there before the shop closes and the evening train leaves again", "the old man walks along the river to the small town and buys bread for his whole family there before the shop closes and the evening train leaves again", False),
+    "capitals": ("Every morning Anna reads two pages of her book to the children.", "EVERY MORNING ANNA READS TWO PAGES OF HER BOOK TO THE CHILDREN.", False),
+}
+
+
+def test_forms_of_leaked_questions(spark):
+    forms = list(QUESTIONS.values())
+    items = spark.createDataFrame([(i, f[0]) for i, f in enumerate(forms)], "item_id long, text string")
+    texts = [(i, f"{prose(i, 40)}. {f[1]} {prose(i + 1, 40)}") for i, f in enumerate(forms)]
+    others = [(100, "What is 12 * 7 + 4?"), (101, "What is 12 + 7 * 3?"), (102, "The train to the sea leaves late."), (None, forms[1][0])]
+    found = decontaminate.find_leaks(spark.createDataFrame(texts + others, "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["reworded"]) for r in found) == [(i, i, f[2]) for i, f in enumerate(forms)]
+
+
 def test_held_out_languages(spark, sf001):
     rows = jobs.languages(spark, sf001).where("held_out").join(spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang"), "doc_id")
     assert rows.where("lang = lang_pred").count() >= 0.97 * rows.count()

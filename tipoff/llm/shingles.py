@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import xxhash
 
@@ -37,3 +39,16 @@ def shingle_set(text: str | None, known: WordHashes, size: int = 5) -> np.ndarra
     """The distinct shingles of a text, sorted: A-Z lower-cased, words between white space."""
     words = (text or "").encode().lower().split()
     return np.unique(windows(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), size))
+
+
+def windows_of_sizes(hashes: np.ndarray, sizes: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each size that fits, with what `windows` gives for it; all are made in one pass."""
+    out = hashes * _FACTOR
+    for size in range(1, min(max(sizes, default=0), len(hashes)) + 1):
+        if size > 1:
+            out = out[:-1]
+            out ^= out >> _SHIFT
+            out += hashes[size - 1 :]
+            out *= _FACTOR
+        if size in sizes:
+            yield size, out ^ (out >> _SHIFT)
