@@ -86,6 +86,30 @@ def test_page_text(spark):
     assert [r["text"] for r in rows] == ["A & B\none two three four five six\nseven eight nine ten", "", "", ""]
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='content with-sidebar'>{}</div>", "<form action='/page' id=aspnetForm>{}</form>", "<form><div class='widget area'>{}</div></form>",
+    "{}<div class=comments><article class=comment><p>a reader says so</article></div>", "<header><h1>The site</h1></header>{}",
+])
+def test_names_of_page_wrappers_are_ignored(around):
+    # a page made up for the test
+    body = "<nav><a href=/>Home</a></nav><h1>River news</h1><p>The river runs <a href='x' title=\"5\" tall\">past</a> the copper garden.</p><p>It is winter and the market is quiet.</p><div class=sidebar>More</div>"
+    wanted = "River news\nThe river runs past the copper garden.\nIt is winter and the market is quiet."
+    for inner in (body, f"<article>{body}</article>"):
+        assert html_text.main_text(f"<html><body>{around.format(inner)}</body></html>", {"<h1>": 0.99, "<p>": 0.99}) == wanted
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    from time import perf_counter
+
+    def seconds(n):
+        page, start = "".join(f"<x{i}>w</y>" for i in range(n)) + "<b " * n, perf_counter()
+        html_text.main_text(page, {})
+        return perf_counter() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 40 * seconds(8000)
+
+
 def test_language_model_counts_and_normalisation(docs):
     model = lm_score.train(docs)
     tokens = lambda t: [*(t or "").encode().lower().split(), b"\n"]

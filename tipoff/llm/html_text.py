@@ -6,7 +6,9 @@ much a word or tag counts is learned from pages that mark their own main text
 with one `<article>` or `<main>`: a word in a kind of block that mostly lies
 inside counts fully, a tag that mostly lies outside costs most. Elements that
 name themselves as menus, adverts, forms, comments and so on are left out
-before scoring, also inside the article.
+before scoring, also inside the article. Only if such an element holds the
+page's first heading or article and most of its text, it wraps the page, as a
+form or a layout "with-sidebar" may, and its name says nothing.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A quote opens a value only after an equals sign; a tag without an end runs to the end of the page.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|title|noscript|template|textarea|iframe|svg|object)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    rf"|<(?P<raw>script|style|title|noscript|template|textarea|iframe|svg|object)\b{_ATTRIBUTES}(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -61,43 +65,80 @@ def _says_aside(attributes: str) -> bool:
     )
 
 
-def tokens(html: str) -> tuple[list[Token], int]:
-    """The page's tags and texts outside of what is left out, and how many elements mark main text."""
+class _Element(NamedTuple):
+    tag: str
+    out: bool  # left out, by its own name or that of an element around it
+    main: bool
+    link: bool
+    start: int = -1  # where it stands in the page, if its own name leaves it out
+    before: int = 0  # characters of text before it
+
+
+def tokens(html: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[Token], int]:
+    """The page's tags and texts outside of what is left out, and how many elements mark main text.
+
+    `wrappers`: where elements start that are kept whatever their names say.
+    They are found on a first pass, which is then repeated once.
+    """
     found: list[tuple[str, int, str | None, bool, bool]] = []
-    open_: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # element, left out, main text, link
-    block, block_tag, skip_block, marks, at = 0, "", False, 0, 0
+    open_ = [_Element("", False, False, False)]
+    standing = Counter()  # open elements by tag
+    block, block_tag, skip_block, marks, at, seen = 0, "", False, 0, 0, 0
     tags: dict[int, str] = {}
+    anchored, suspects, wrapping = bool(wrappers), set(), {}
 
     def text(upto: int) -> None:
-        if upto > at and not open_[-1][1] and not skip_block:
-            tags.setdefault(block, block_tag)
-            found.append(("", block, html[at:upto], open_[-1][2], open_[-1][3]))
+        nonlocal seen
+        if upto > at:
+            seen += upto - at
+            if not open_[-1].out and not skip_block:
+                tags.setdefault(block, block_tag)
+                found.append(("", block, html[at:upto], open_[-1].main, open_[-1].link))
+
+    def close() -> str:
+        last = open_.pop()
+        standing[last.tag] -= 1
+        if last.start in suspects:
+            wrapping[last.start] = seen - last.before
+        return last.tag
 
     for m in _TOKEN.finditer(html):
         text(m.start())
         at = m.end()
         if not m["tag"]:
             continue
-        tag, closes = m["tag"].lower(), bool(m["close"])
-        _, out, main, link = open_[-1]
+        tag, closes, attributes = m["tag"].lower(), bool(m["close"]), m["attributes"]
+        inner = open_[-1]
+        out, main = inner.out, inner.main
         if tag in BLOCKS:
             block, block_tag, skip_block = block + 1, "" if closes else tag, False
+        if not anchored and not closes and (tag in ("h1", "main") or tag == "article" and not _says_aside(attributes)):
+            anchored = not out
+            if out:
+                suspects.update(e.start for e in open_ if e.start >= 0)
         if tag in _LOOSE:
-            skip_block = skip_block or tag in BLOCKS and not closes and _says_aside(m["attributes"])
+            skip_block = skip_block or tag in BLOCKS and not closes and _says_aside(attributes)
             if tag == "br" and not out and not skip_block:
-                found.append(("", block, " ", main, link))
+                found.append(("", block, " ", main, inner.link))
         elif closes:
-            if any(x[0] == tag for x in open_):
-                while open_.pop()[0] != tag:
+            if standing[tag]:
+                while close() != tag:
                     pass
-        elif not m["attributes"].endswith("/"):
+        elif not attributes.endswith("/"):
             marks += tag in ("article", "main") and not main
-            site_header = not main and (tag == "header" or "header" in m["attributes"].lower() and _NAMES.search(m["attributes"]) is not None)
-            out = out or tag in ASIDE or tag == "head" or site_header or tag not in ("html", "body", "article", "main") and _says_aside(m["attributes"])
-            open_.append((tag, out, main or tag in ("article", "main"), link or tag == "a"))
-        if not out and not open_[-1][1]:
-            found.append((f"<{tag}>", block, None, main or open_[-1][2], False))
+            site_header = not main and (tag == "header" or "header" in attributes.lower() and _NAMES.search(attributes) is not None)
+            aside = tag in ASIDE or tag == "head" or site_header or tag not in ("html", "body", "article", "main") and _says_aside(attributes)
+            aside = aside and m.start() not in wrappers
+            open_.append(_Element(tag, out or aside, main or tag in ("article", "main"), inner.link or tag == "a", m.start() if aside else -1, seen))
+            standing[tag] += 1
+        if not out and not open_[-1].out:
+            found.append((f"<{tag}>", block, None, main or open_[-1].main, False))
     text(len(html))
+    while len(open_) > 1:
+        close()
+    around = frozenset(start for start, size in wrapping.items() if 2 * size > seen)
+    if around:
+        return tokens(html, around)
     words = Counter()
     for _, b, t, _, _ in found:
         if t:
