@@ -144,6 +144,30 @@ def test_similar_documents_match_brute_force(docs, monkeypatch):
         assert sorted(map(tuple, ngram_join.similar_documents(docs).where("doc_id is not null").collect())) == wanted
 
 
+def test_a_shared_notice_proposes_few_pairs(spark, monkeypatch):
+    # made up for the test: texts of their own words that end in one notice, and two near copies
+    notice = prose(9, 44)
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(60)) + " " + notice) for i in range(600)]
+    texts.append((600, texts[5][1].replace("w5x30", "other")))
+    verified, verify = [], ngram_join._verify
+
+    def counting(docs, nodes, pairs, *rest):
+        verified.append(pairs.distinct().count())
+        return verify(docs, nodes, pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "_verify", counting)
+    rows = ngram_join.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id != component_id").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in rows] == [(600, 5)] and sum(verified) < 600
+
+
+def test_groups_are_expanded(spark, monkeypatch):
+    # prefixes are told apart by their length alone, so that all texts fall in one group, and few resemble its first member
+    monkeypatch.setattr(ngram_join, "_key", lambda s, key=ngram_join._key: key(s[-1:] if len(s) < 60 else s))
+    texts = [(10 * k + i, " ".join(f"w{k}x{j}" for j in range(70)) + f" end{i}") for k in range(4) for i in range(5)]
+    rows = ngram_join.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] // 10 * 10 for r in rows)
+
+
 def test_repeated_lines(spark):
     line = "the gentle river runs past seven copper gardens in the winter light of the north"
     texts = [(1, f"first\n{line}\n{line}"), (2, f"{line.replace('seven', 'eight')}\nsecond has its own words that nobody else wrote"), (3, None), (4, ""), (5, "first")]

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shingles import windows, windows_of_sizes
+from .shingles import blocks, windows, windows_of_sizes
 from .staging import stage
 
 NUMBER = regex.compile(r"[+\-−$€£]?\p{N}+(?:[.,:/]\p{N}+)*[%‰]?")
@@ -37,8 +37,8 @@ UNITS = frozenset(
 )
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _FILTER = 1 << 22
-#: Words kept between texts, and characters that are turned into templates at once.
-_KNOWN, _AT_ONCE = 500_000, 1 << 20
+#: Words kept between texts.
+_KNOWN = 500_000
 _WINDOW = "item_id long, at int, width int, windows int, window long, literal boolean, item_slots array<string>"
 
 
@@ -112,18 +112,6 @@ class Template(dict):
         return Texts(hashes[place], owner[place], place, words)
 
 
-def _blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that have about _AT_ONCE characters, at least one text each."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= _AT_ONCE:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def _ordinary_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         words = {w for text in batch["text"] for w in text.split() if w == w.lower()}
@@ -156,7 +144,7 @@ def _document_windows(shared, ordinary, sizes: set[int]):
         held, template = np.unpackbits(shared.value).astype(bool), Template(np.unpackbits(ordinary.value))
         for batch in batches:
             ids, texts = batch["row"].to_numpy(), list(batch["text"])
-            for start, stop in _blocks(texts):
+            for start, stop in blocks(texts):
                 read, rows = template.read(texts[start:stop]), []
                 for size, keys in windows_of_sizes(read.hashes, sizes):
                     whole = read.owner[: len(keys)] == read.owner[size - 1 :]

@@ -1,19 +1,24 @@
 """Exact Jaccard self-join of documents on word shingles, by grouped prefixes.
 
 1. Documents with the same set of shingles become one node.
-2. Shingles get one global order: those frequent in a sample last, else by
-   hash. Two sets with a Jaccard index of t or more share at least k shingles
-   among the first n - ceil(t n) + k of each (or all they must share, if that
-   is less than k). Only these prefixes are shuffled. The sample sways the
-   order and so the speed, never the result.
-3. A shingle in few prefixes proposes all its pairs. They are counted, and a
-   pair stays only if it can reach k with the crowded shingles of both.
-4. A crowded shingle proposes no pairs. A pair that only crowded shingles
-   show lies between two nodes that have k or more of them, that is, nodes
-   made of very common passages. In each crowded list these are compared with
-   a few pivots. Groups of near copies join up that way in linear time; what is
-   then still outside its list's main component is compared with all of the list.
-5. Every proposed pair is verified on the whole sets.
+2. Shingles get one global order, rare ones first, by counts over all
+   documents in a sketch of fixed size. Two sets with a Jaccard index of t or
+   more share at least k shingles among the first n - ceil(t n) + k of each (or
+   all they must share, if that is less than k). Only these prefixes are
+   shuffled. Any order gives the same result; this one gives short lists.
+3. Nodes with the same prefix and size become one group. All filters work on
+   groups; the first node of a group stands for it.
+4. A shingle in few prefixes proposes all its pairs of groups. They are
+   counted, and a pair stays only if it can reach k with the crowded shingles
+   of both.
+5. A crowded shingle proposes no pairs. A pair that only crowded shingles show
+   lies between two groups that have k or more of them, that is, made of very
+   common passages. In each crowded list these are compared with a few pivots.
+   Near copies join up that way in linear time.
+6. The first nodes of proposed groups are verified on the whole sets, and every
+   other node with the first of its own group. Then groups are expanded: what
+   is not yet in one component with the members of its group, of a proposed
+   group or of its crowded list is verified with each of them.
 """
 
 from __future__ import annotations
@@ -23,15 +28,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .shingles import WordHashes, shingle_set
+from .shingles import WordHashes, blocks, shingle_set
 from .staging import stage
 
 #: Shingles that two prefixes must share, and the longest list that proposes all its pairs.
 SHARED, CROWDED = 8, 64
+#: Size of the sketch that counts shingles, and the parts in which it is added up.
+_CELLS, _SLICES = 1 << 22, 256
 #: Bits of the filter that picks the documents whose sets are needed for verification.
 _FILTER_BITS = 1 << 24
 
@@ -45,38 +52,50 @@ def _least_overlap(n, percent: int):
     return -(-percent * n // 100)
 
 
-def frequent_shingles(docs: DataFrame, size: int, sample: int = 16_384, least: int = 4) -> np.ndarray:
-    """Shingles found in `least` or more of about `sample` documents: at most a fourth of the sample's shingles."""
-    count = docs.count()
+def shingle_classes(docs: DataFrame, size: int) -> np.ndarray:
+    """For each of _CELLS classes of shingles how common they are: the logarithm of their count over all documents.
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
+    Every task counts in an array of fixed size, and the arrays are added up in
+    slices, so neither grows with the corpus.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, cells = WordHashes(), np.zeros(_CELLS, np.uint32)
         for batch in batches:
-            sets = [shingle_set(t, known, size) for t in batch["text"]]
-            yield pd.DataFrame({"shingle": np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64)})
+            for text in batch["text"]:
+                cells[shingle_set(text, known, size) % np.uint64(_CELLS)] += 1
+        if cells.any():
+            yield pd.DataFrame({"slice": range(_SLICES), "counts": [c.tobytes() for c in np.split(cells, _SLICES)]})
 
-    chance = max(1, round(1_000_000 * sample / max(1, count)))
-    # copies of one text share its hash: only distinct texts are counted
-    some = docs.where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < chance).select("text").dropDuplicates()
-    found = some.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= least)
-    return np.sort(found.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch["slice"], batch["counts"]):
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+        yield pd.DataFrame({"slice": list(sums), "counts": [np.log2(c + 1.0).astype(np.uint8).tobytes() for c in sums.values()]})
 
+    schema = "slice int, counts binary"
+    found = docs.select("text").mapInPandas(count, schema).repartition("slice").mapInPandas(add, schema).toPandas()
+    classes = np.zeros((_SLICES, _CELLS // _SLICES), np.uint8)
+    for at, counts in zip(found["slice"], found["counts"]):
+        classes[at] = np.frombuffer(counts, np.uint8)
+    return classes.ravel()
 
-def _sketch(frequent, size: int, percent: int):
+
+def _sketch(classes, size: int, percent: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, common = WordHashes(), frequent.value
+        known, common = WordHashes(), classes.value
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                s = shingle_set(text, known, size)
-                n = len(s)
-                if len(common) and n:
-                    is_common = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
-                    ordered = np.concatenate([s[~is_common], s[is_common]])
-                else:
-                    ordered = s
-                rows.append((n, _key(s), ordered[: n - _least_overlap(n, percent) + SHARED].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "key", "prefix"]).assign(doc_id=batch["doc_id"].astype("Int64"))[["doc_id", "n", "key", "prefix"]]
+            for start, stop in blocks(batch["text"]):
+                rows = []
+                for text in batch["text"].iloc[start:stop]:
+                    s = shingle_set(text, known, size)
+                    n = len(s)
+                    ordered = s[np.argsort(common[s % np.uint64(_CELLS)], kind="stable")]
+                    prefix = ordered[: n - _least_overlap(n, percent) + SHARED]
+                    rows.append((n, _key(s), _key(np.append(prefix, np.uint64(n))), prefix.view(np.int64)))
+                ids = batch["doc_id"].iloc[start:stop].astype("Int64").array
+                yield pd.DataFrame(rows, columns=["n", "key", "prefix_key", "prefix"]).assign(doc_id=ids)[["doc_id", "n", "key", "prefix_key", "prefix"]]
 
     return sketch
 
@@ -137,15 +156,20 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    frequent = spark.sparkContext.broadcast(frequent_shingles(docs, size))
-    sketches = stage(spark, docs.mapInPandas(_sketch(frequent, size, percent), "doc_id long, n int, key binary, prefix array<long>"), "sketches")
-    unique = sketches.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    unique = stage(spark, unique.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    nodes = unique.select("node", "key", "doc_id", "n")
-
-    posts = unique.select("node", "n", F.explode("prefix").alias("shingle"))
-    shared = posts.withColumn("listed", F.count("*").over(Window.partitionBy("shingle"))).where("listed > 1")
-    shared = stage(spark, shared.withColumn("crowded", F.col("listed") > CROWDED).drop("listed"), "shared")
+    classes = spark.sparkContext.broadcast(shingle_classes(docs, size))
+    sketches = stage(spark, docs.mapInPandas(_sketch(classes, size, percent), "doc_id long, n int, key binary, prefix_key binary, prefix array<long>"), "sketches")
+    filled = sketches.where("n > 0")
+    unique = filled.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix_key").alias("prefix_key"))
+    unique = stage(spark, unique.withColumn("member", F.monotonically_increasing_id()), "sets")
+    # a group goes by the name of its first member
+    groups = unique.groupBy("prefix_key").agg(F.min("member").alias("node"), F.first("n").alias("n"), F.count("*").alias("members"))
+    prefixes = filled.groupBy("prefix_key").agg(F.first("prefix").alias("prefix"))
+    grouped = stage(spark, groups.join(prefixes, "prefix_key"), "groups")
+    nodes = stage(spark, unique.join(grouped.select("prefix_key", F.col("node").alias("group"), "members"), "prefix_key").select(F.col("member").alias("node"), "key", "doc_id", "n", "group", "members"), "nodes")
+
+    posts = grouped.select("node", "n", F.explode("prefix").alias("shingle"))
+    listed = posts.groupBy("shingle").agg(F.count("*").alias("listed")).where("listed > 1")
+    shared = stage(spark, posts.join(listed, "shingle").select("shingle", "node", "n", (F.col("listed") > CROWDED).alias("crowded")), "shared")
     crowds = shared.groupBy("node").agg(F.count_if("crowded").alias("crowds"))
 
     few = shared.where("not crowded").join(crowds, "node").drop("crowded")
@@ -156,27 +180,41 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     )
     proposed = counted.where(F.col("met") + F.col("crowds") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)))
 
-    # nodes that crowded shingles alone could link
-    heavy = crowds.join(nodes, "node").where(F.col("crowds") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))).select("node", "n")
+    proposed = stage(spark, proposed.select("a", "b"), "proposed")
+
+    # groups that crowded shingles alone could link
+    heavy = crowds.join(grouped, "node").where(F.col("crowds") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))).select("node", "n")
     lists = stage(spark, shared.where("crowded").select("shingle", "node").join(heavy, "node"), "crowded")
     rank = lambda i: F.struct(F.xxhash64("node", F.lit(i)), "node", "n")
     pivots = lists.groupBy("shingle").agg(F.array(*[F.min(rank(i)) for i in range(4)]).alias("pivots"))
     to_pivots = lists.join(pivots, "shingle").select("node", "n", F.explode(F.array_distinct("pivots")).alias("p"))
     to_pivots = to_pivots.where((F.col("node") != F.col("p.node")) & _fits("n", "p.n", percent)).select(*_pair_columns("node", "p.node"))
-    links = _verify(docs, nodes, proposed.select("a", "b").union(to_pivots), size, percent)
-    groups = components(links)
+    several = nodes.where("members > 1")
+    to_first = several.where("node != group").select(F.col("group").alias("a"), F.col("node").alias("b"))
+    links = _verify(docs, nodes, proposed.union(to_pivots).union(to_first), size, percent)
+    linked = components(links)
+
+    # expansion of groups with several members: each with its own group and with proposed ones
+    placed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = stage(spark, placed.select("node", "n", "group", "members", "component"), "placed")
+    x, y = (placed.select(*[F.col(c).alias(f"{c}_{s}") for c in placed.columns]) for s in "xy")
+    own = several.select(F.col("group").alias("a"), F.col("group").alias("b")).distinct()
+    large = several.select("group").distinct()
+    either = proposed.join(large, F.col("a") == F.col("group"), "left_semi").union(proposed.join(large, F.col("b") == F.col("group"), "left_semi"))
+    expanded = own.union(either).distinct().join(x, F.col("a") == F.col("group_x")).join(y, F.col("b") == F.col("group_y"))
+    expanded = expanded.where("component_x != component_y").select(*_pair_columns("node_x", "node_y"))
 
     # in each crowded list, nodes outside the first pivot's component against all that are in another one than theirs
-    placed = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = placed.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node", F.lit(0)), "component"))["component"].alias("main"))
-    placed = stage(spark, placed.join(main, "shingle"), "placed")
-    rest = placed.where("component != main").select("shingle", F.col("node").alias("r"), F.col("n").alias("n_r"), F.col("component").alias("c_r"))
-    late = rest.join(placed, "shingle").where((F.col("component") != F.col("c_r")) & _fits("n", "n_r", percent)).select(*_pair_columns("node", "r"))
-    late = stage(spark, late.distinct(), "late")
+    crowd = lists.select("shingle", F.col("node").alias("group")).join(placed, "group")
+    main = crowd.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("group", F.lit(0)), F.col("node") != F.col("group"), "component"))["component"].alias("main"))
+    crowd = stage(spark, crowd.join(main, "shingle"), "crowd")
+    rest = crowd.where("component != main").select("shingle", F.col("node").alias("r"), F.col("n").alias("n_r"), F.col("component").alias("c_r"))
+    late = rest.join(crowd, "shingle").where((F.col("component") != F.col("c_r")) & _fits("n", "n_r", percent)).select(*_pair_columns("node", "r"))
+    late = stage(spark, late.union(expanded).distinct(), "late")
     if not late.isEmpty():
-        groups = components(links.union(_verify(docs, nodes, late, size, percent)))
+        linked = components(links.union(_verify(docs, nodes, late, size, percent)))
 
-    members = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = members.join(names, "component").select("key", "component_id")
     return sketches.join(named, "key", "left").select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import xxhash
@@ -12,10 +12,10 @@ _SHIFT = np.uint64(29)
 
 
 class WordHashes(dict):
-    """The hash of each word seen, up to a million at a time."""
+    """The hash of each word seen, up to a quarter of a million at a time."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h
@@ -52,3 +52,15 @@ def windows_of_sizes(hashes: np.ndarray, sizes: set[int]) -> Iterator[tuple[int,
             out *= _FACTOR
         if size in sizes:
             yield size, out ^ (out >> _SHIFT)
+
+
+def blocks(texts: Iterable[str | None], characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about that many characters, at least one text each: what a task works on at once."""
+    start = stop = size = 0
+    for text in texts:
+        stop, size = stop + 1, size + len(text or "")
+        if size >= characters:
+            yield start, stop
+            start, size = stop, 0
+    if start < stop:
+        yield start, stop
