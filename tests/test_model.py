@@ -41,6 +41,20 @@ def test_every_training_game_is_used(spark, bench):
     assert abs(found["x"] - 0.6931) < 1e-3 and abs(found["z"] - 0.6931) < 1e-3 and abs(found["y"]) < 0.01
 
 
+def test_ranking_features_reads_the_rows_twice(spark):
+    """Once for the quantiles and once for the cells: making the rows may be expensive."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).selectExpr("cast(id % 2 as int) as label", "id % 7 as x", "id % 5 as y").mapInArrow(count, "label int, x long, y long")
+    assert MO.select_features(rows, ["x", "y"]).count() == 2
+    assert read.value == 2000
+
+
 def test_without_training_games_nothing_is_ranked(spark, sf001):
     assert MP.select_features(spark, sf001).count() == 0
 
