@@ -229,6 +229,12 @@ def test_quality_counts(docs):
             assert r["n_repeat_words"] == len({k for i, x in enumerate(runs) if x in twice for k in range(i, i + 8)})
 
 
+def test_every_document_shapes_the_references(spark):
+    docs = spark.range(40_000).selectExpr("concat(if(id % 2 = 0, 'the ', 'x '), id) as text", "'en' as lang")
+    [words] = quality.learn_references(docs).words
+    assert abs(words[quality.COMMON_WORDS.index("the")] - 0.25) < 1e-9
+
+
 def test_reworded_benchmark_items(spark):
     items = spark.createDataFrame([(1, "A train from London travels 120 km in 3 hours. How far does it travel in 5 hours at the same speed?"), (2, None)], "item_id long, text string")
     texts = [(1, "Intro. A train from Paris travels 300 miles in 4 hours. How far does it travel in 7 hours at the same speed? Bye"), (2, prose(1, 50)), (3, None), (4, "")]
