@@ -3,6 +3,7 @@
 import pytest
 
 from tipoff.operators import matrix as MX
+from tipoff.operators import players as P
 from tipoff.plans import leakage as LK
 from tipoff.plans.store import Store
 
@@ -16,3 +17,11 @@ def test_leaks_are_found(spark, sf001, point_in_time):
         assert not [f for f in MX.FEATURES if any(found[f])]
     else:  # the historical definitions read the game's own margin and its season's honours
         assert found["shock_index_home"][0] and found["is_division_leader_home"][1]
+
+
+def test_team_form_takes_few_player_columns(spark, sf001):
+    """The logs are copied for every replay, so names and matchups would be copied too."""
+    store = Store(spark, sf001)
+    assert "player_name" in store.clean_players.columns and set(store.form_players.columns) == set(P.FORM_COLUMNS)
+    whole, few = P.player_totals(store.clean_players), P.player_totals(store.form_players)
+    assert few.count() > 0 and few.select("game_id", "player_total_pts").exceptAll(whole.select("game_id", "player_total_pts")).isEmpty()
