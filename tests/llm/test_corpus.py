@@ -202,6 +202,19 @@ def test_near_copies_in_large_buckets(spark, monkeypatch, crowded):
     assert sorted(r["doc_id"] for r in rows) == [100 * k for k in range(1, 8)]
 
 
+def test_shared_buckets_take_one_shuffle(spark):
+    buckets = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (2, 11), (2, 11), (3, 12)], "key long, h long")
+    shared = line_dedup._shared(buckets)
+    assert sorted(map(tuple, shared.collect())) == [(2, 10), (2, 11)]
+    assert shared._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
+def test_only_needed_lines_are_read_for_verification(spark):
+    lines = spark.createDataFrame([(h, f"line {h}") for h in (-7, 5, 5, 6, 5 + line_dedup._FILTER_BITS)], "h long, line string")
+    needed = spark.createDataFrame([(-7,), (5,)], "h long")
+    assert sorted(map(tuple, line_dedup._texts(needed, lines).collect())) == [(-7, "line -7"), (5, "line 5")]
+
+
 def test_similar_lines_are_found(spark):
     # made up for the test: lines and copies with some words changed, most of them little above the threshold
     random = Random(5)
