@@ -56,6 +56,20 @@ def test_quarantine_and_rerun(spark, odd_dir):
     assert first == again
 
 
+def test_a_large_piece_is_written_by_several_tasks(spark):
+    # games made up for the test, all in one piece
+    made = {"game_id": F.col("id").cast("string"), "season": F.lit("2024-25"), "season_type": F.lit("RS"), "game_date": F.lit("2024-12-01")}
+    raw = spark.range(500).coalesce(1).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LS.TEAM_KIND.raw])
+    store = fresh_path(spark, "t-store")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # parts this small would be joined
+    try:
+        LS.ingest_logs(raw, LS.TEAM_KIND, store, fresh_path(spark, "t-q"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    landed = LS.read_store(spark, store, LS.TEAM_KIND)
+    assert landed.count() == 500 and len(landed.inputFiles()) > 1
+
+
 def test_missing_column_is_named(spark, odd_dir):
     raw = spark.read.parquet(os.path.join(odd_dir, "team_logs.parquet")).drop("matchup", "wl")
     with pytest.raises(MissingColumnsError, match="matchup, wl"):

@@ -110,6 +110,8 @@ def ingest_logs(raw: DataFrame, kind: LogKind, store_path: str, quarantine_path:
     rejected = sum(n for (_, ok), n in counts.items() if not ok)
     if landed:
         valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason").withColumn("landing", F.lit(landing))
+        # a task sorts its rows by season to write them: dealing them out in parts of bounded size keeps its memory small, however large the files read are
+        valid = valid.hint("rebalance", "game_id")
         before = versions.latest(spark, store_path)
         versions.commit(valid, store_path, ["season", "landing"], [p for p in before.parts if p.endswith(f"/landing={landing}")])
     if rejected:
