@@ -199,3 +199,18 @@ def test_historical_mode_reads_same_season_honours(spark, data_dir):
         st.games.select("game_id", F.col("h.team").alias("home")), "game_id").collect()
     assert all((r["league_id"], r["season"], r["home"]) in champs for r in flagged)
     assert len(flagged) > 0 or not champs
+
+
+def test_trials_fit_small_tables_in_one_task(spark, monkeypatch):
+    """Every tree level is a job, so the tasks of many small partitions would cost more than the work; no row is left out."""
+    seen, fit = [], MO.GBTClassifier.fit
+
+    def watched(self, rows):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(MO.GBTClassifier, "fit", watched)
+    rows = spark.range(0, 400, 1, 8).selectExpr("cast(id % 2 as int) as label", "1.0 as weight", "cast(id % 2 + id % 3 as double) as x")
+    assert [t.trial for t in MO.tune(rows, rows, ["x"], trials=2)] == [1, 2]
+    assert seen == [(1, 400)] * 2
+    assert MO.in_few_tasks(rows, 8 * MO.ROWS_PER_TASK).rdd.getNumPartitions() == 8
