@@ -126,6 +126,34 @@ def test_language_model_counts_and_normalisation(docs):
     assert sum(10 ** trie._byte(b" ri" + bytes([b])) for b in range(256)) == pytest.approx(1, abs=0.01)
 
 
+def test_rare_runs_count_in_the_language_model(docs):
+    """Every text has the score of a trie of all runs, whatever is kept at hand."""
+    learned = docs.where("doc_id < 9")
+    runs, tokens, symbols = {}, 0, 0
+    for r in learned.collect():
+        for w in [*lm_score.text_words(r["text"]), b"\n"]:
+            run = b" " + w + (b"" if w == b"\n" else b" ")
+            tokens, symbols = tokens + 1, symbols + len(run) - 1
+            for end in range(1, len(run)):
+                for start in range(max(0, end - lm_score.ORDER), end + 1):
+                    runs[run[start : end + 1]] = runs.get(run[start : end + 1], 0) + 1
+    trie = lm_score.ByteTrie(runs, tokens, symbols)
+
+    def word(w):
+        run = b" " + w + (b"" if w == b"\n" else b" ")
+        return sum(trie._byte(run[max(0, i - lm_score.ORDER) : i + 1]) for i in range(1, len(run)))
+
+    wanted = []
+    for r in docs.collect():
+        words = [*lm_score.text_words(r["text"]), b"\n"]
+        wanted.append((r["doc_id"] or 0, lm_score.adapted(words, {w: word(w) for w in words})[0]))
+    for least in (1e-9, 0.01, 1.1):  # all at hand, some, none
+        model = lm_score.train(learned, least_word=least, least_run=least)
+        found = [(r["doc_id"] or 0, r["score"]) for r in lm_score.score(docs, model, F.lit(False)).collect()]
+        assert [i for i, _ in sorted(found)] == [i for i, _ in sorted(wanted)]
+        assert [s for _, s in sorted(found)] == pytest.approx([s for _, s in sorted(wanted)])
+
+
 def test_similar_documents_match_brute_force(docs, monkeypatch):
     def sets(text):
         w = tuple((text or "").lower().split())
