@@ -27,6 +27,12 @@ def test_matrix_has_209_features_and_one_row_per_game(spark, bench):
     assert m.count() == m.select("game_id").distinct().count() == bench.store.games.count()
 
 
+def test_the_serving_state_reuses_the_ratings(bench, monkeypatch):
+    teams = bench.matrix.count() and bench.store.team_games.select("league_id", "team").distinct().count()
+    monkeypatch.setattr(MP.E, "elo_ratings", None)
+    assert MP.team_state(bench).count() == teams
+
+
 def test_every_training_game_is_used(spark, bench):
     """Games with missing features are kept, and rank features too."""
     rows = bench.train_rows
